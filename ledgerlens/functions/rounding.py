@@ -18,7 +18,7 @@ def binary_round(x: Column, digits: int = 2) -> Column:
     Python's ``round``; Spark's ``round`` and ``bround`` both differ on some inputs.
     """
     pattern = "0." + "0" * digits if digits > 0 else "0"
-    return F.format_number(x, pattern).cast("double")
+    return F.call_function("format_number", x, F.lit(pattern)).cast("double")
 
 
 def half_up(x: Column, digits: int = 2, precision: int = 18) -> Column:
