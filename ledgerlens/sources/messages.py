@@ -28,7 +28,7 @@ _NUMERIC_TYPES = "^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
 
 def _field(v: Column, key: str) -> Column:
-    return F.try_variant_get(v, f"$.{key}")
+    return F.try_variant_get(v, f"$.{key}", "variant")
 
 
 def _json_type(v: Column) -> Column:
@@ -59,13 +59,13 @@ def decode_messages(messages: DataFrame, payload: str = "data") -> DataFrame:
     text = raw.cast("string")
     as_object = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
     as_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    value = F.try_variant_get(as_object, "$.k")
+    value = F.try_variant_get(as_object, "$.k", "variant")
 
     df = messages.withColumns({
         "_utf8": F.is_valid_utf8(raw),
     }).withColumns({
         "_v": F.when(F.col("_utf8") & as_array.isNotNull()
-                     & F.try_variant_get(as_array, "$[1]").isNull(), value),
+                     & F.try_variant_get(as_array, "$[1]", "variant").isNull(), value),
     })
     v = F.col("_v")
     is_object = F.coalesce(_json_type(v).startswith("OBJECT"), F.lit(False))

@@ -42,7 +42,7 @@ def _date(field):
     m = F.regexp_extract(trimmed, DATE_SHAPE, 2)
     d = F.regexp_extract(trimmed, DATE_SHAPE, 3)
     iso = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    return F.when(trimmed.rlike(DATE_SHAPE), F.try_to_date(iso, F.lit("yyyy-MM-dd")))
+    return F.when(trimmed.rlike(DATE_SHAPE), F.try_to_date(iso, "yyyy-MM-dd"))
 
 
 def parse_settlement_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
