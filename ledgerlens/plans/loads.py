@@ -61,28 +61,35 @@ def _csv_field(c):
     return F.coalesce(F.when(needs, quoted).otherwise(text), F.lit(""))
 
 
-def settlement_csv_lines(s: DataFrame) -> DataFrame:
-    """The lines of the settlement CSV export: the header, then one line per row."""
+def settlement_csv_body(s: DataFrame) -> DataFrame:
+    """One CSV line per settlement row, fields in the settlement file's order."""
     fields = []
     for field in SETTLEMENTS.fields:
         c = F.col(field.name)
         if field.name.endswith("_amount"):
-            fields.append(F.coalesce(F.format_string("%.2f", c), F.lit("")))
+            # Exact decimals: scale 2 as plain text, with a leading '-' when negative.
+            fields.append(F.coalesce(c.cast("decimal(38,2)").cast("string"), F.lit("")))
         elif field.name == "settlement_date":
             fields.append(F.coalesce(F.date_format(c, "yyyy-MM-dd"), F.lit("")))
         else:
             fields.append(_csv_field(c))
-    header = s.sparkSession.range(1).select(F.lit(CSV_HEADER).alias("line"))
-    return header.unionByName(s.select(F.concat_ws(",", *fields).alias("line")))
+    return s.select(F.concat_ws(",", *fields).alias("line"))
 
 
-def export_settlements_csv(s: DataFrame, folder: str) -> str:
+def export_settlements_csv(s: DataFrame, folder: str, staging: str) -> str:
     """Write the settlement table as one CSV file with a header into ``folder``.
 
-    The lines are formatted in parallel; the single writer task then streams them into one file,
-    header first, without holding them in memory.
+    The lines are formatted by many tasks and written to ``staging`` as a table; the single writer
+    task then only streams those ready lines into one file, header first. Because the staged
+    table cuts the lineage, a writer lost with its executor restarts from the staged lines, not
+    from the source scan.
     """
-    settlement_csv_lines(s).coalesce(1).write.mode("errorifexists").text(folder)
+    settlement_csv_body(s).write.mode("errorifexists").parquet(staging)
+    spark = s.sparkSession
+    header = spark.range(1, numPartitions=1).select(F.lit(CSV_HEADER).alias("line"))
+    # A union lists the header's partition first and coalesce keeps partition order.
+    (header.unionByName(spark.read.parquet(staging)).coalesce(1)
+           .write.mode("errorifexists").text(folder))
     return folder
 
 
@@ -137,8 +144,9 @@ def settlement_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def settlement_csv_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the settlement table as one CSV file and return the file's lines."""
     ensure_utc(spark)
+    run = run_folder(spark, "settlement_csv_export")
     folder = export_settlements_csv(read_table(spark, tables_dir, "settlements_daily"),
-                                    run_folder(spark, "settlement_csv_export"))
+                                    f"{run}/csv", f"{run}/lines")
     return spark.read.option("lineSep", "\n").text(folder).select(F.col("value").alias("line"))
 
 

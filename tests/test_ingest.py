@@ -58,3 +58,39 @@ def test_settlement_load_matches_python_rules(spark, request, folder):
                       for r in ld.settlement_rejects_job(spark, tables).collect())
     assert got_bad == want_bad
     assert got_ok == want_ok
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_settlement_csv_export_round_trips(spark, request, folder):
+    import csv
+    import glob
+    import io
+    import os
+
+    tables = request.getfixturevalue(folder)
+    lines = [r.line for r in ld.settlement_csv_export_job(spark, tables).collect()]
+    assert lines.count(ld.CSV_HEADER) == 1
+    # The single output file must start with the header.
+    written = glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/ledgerlens/"
+                        "settlement_csv_export/*/csv/part-*")
+    newest = max(written, key=os.path.getmtime)
+    with open(newest, encoding="utf-8", newline="") as f:
+        text = f.read()
+    assert text.startswith(ld.CSV_HEADER + "\n")
+    parsed = list(csv.reader(io.StringIO(text)))
+    assert parsed[0] == ld.CSV_HEADER.split(",")
+    got = Counter(tuple(r) for r in parsed[1:])
+
+    def field(v):
+        if v is None:
+            return ""
+        if hasattr(v, "quantize"):
+            return f"{v:.2f}"
+        if hasattr(v, "isoformat"):
+            return v.isoformat()
+        return str(v)
+
+    table = read_table(spark, tables, "settlements_daily").collect()
+    want = Counter(tuple(field(v) for v in row) for row in table)
+    assert got == want
+    assert len(parsed) - 1 == len(table)
