@@ -12,26 +12,27 @@ ISO_DATETIME = (
     r"(?:Z|[+-]\d{2}(?::?\d{2}(?::?\d{2}(?:\.\d+)?)?)?)?$"
 )
 
+# The parts of a text that matched ISO_DATETIME: date, hour:minute, then optional ":SS" and the
+# first six digits of the fraction, with the rest of the fraction and any offset after them.
+CLOCK_PARTS = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2})?(\.\d{1,6})?\d*.*$"
 
-def iso_utc_timestamp(text: Column) -> Column:
+
+def iso_utc_timestamp(text: Column, utc_suffix_removed: bool = False) -> Column:
     """Read ISO text as a UTC timestamp, ignoring any offset; null when it is not a real date-time.
 
-    A trailing `` UTC`` is removed first. The clock reading is taken as UTC: an offset such as
-    ``+02:00`` is discarded rather than applied. Fractions are kept to the microsecond.
+    A trailing `` UTC`` is removed first (pass ``utc_suffix_removed`` when the caller already did).
+    The clock reading is taken as UTC: an offset such as ``+02:00`` is discarded rather than
+    applied. Fractions are kept to the microsecond.
+
+    The text is matched once against the full pattern and rewritten once into a plain
+    ``YYYY-MM-DD HH:MM:SS.ffffff`` clock reading.
     """
-    s = F.regexp_replace(text, r" UTC$", "")
+    s = text if utc_suffix_removed else F.regexp_replace(text, r" UTC$", "")
     ok = s.rlike(ISO_DATETIME)
-    date = F.regexp_extract(s, ISO_DATETIME, 1)
-    hm = F.regexp_extract(s, ISO_DATETIME, 2)
-    sec = F.regexp_extract(s, ISO_DATETIME, 3)
-    frac = F.regexp_extract(s, ISO_DATETIME, 4)
-    local = F.concat(
-        date, F.lit(" "), hm, F.lit(":"),
-        F.when(sec == "", F.lit("00")).otherwise(sec),
-        F.when(frac == "", F.lit("")).otherwise(F.concat(F.lit("."), F.substring(frac, 1, 6))),
-        F.lit("Z"),
-    )
-    return F.when(ok, local.try_cast("timestamp"))
+    # Date, hour:minute, optional :seconds, fraction cut to six digits; the offset is dropped.
+    local = F.regexp_replace(s, CLOCK_PARTS, "$1 $2$3$4")
+    with_seconds = F.when(F.length(local) == 16, F.concat(local, F.lit(":00"))).otherwise(local)
+    return F.when(ok, F.concat(with_seconds, F.lit("Z")).try_cast("timestamp"))
 
 
 def utc_date(ts: Column) -> Column:

@@ -27,19 +27,9 @@ REJECT_REASONS = ("bad_utf8", "bad_json", "bad_timestamp")
 _NUMERIC_TYPES = "^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
 
-def _field(v: Column, key: str) -> Column:
-    return F.try_variant_get(v, f"$.{key}", "variant")
-
-
-def _json_type(v: Column) -> Column:
-    """Variant type name: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN, OBJECT<..>, ARRAY<..>,
-    VOID for JSON null, and SQL null when the key is missing."""
-    return F.schema_of_variant(v)
-
-
-def _truthy(v: Column) -> Column:
-    """Python truthiness of a JSON value: false for missing, null, false, 0, '', [] and {}."""
-    t = _json_type(v)
+def _truthy(v: Column, t: Column) -> Column:
+    """Python truthiness of a JSON value ``v`` of variant type name ``t``: false for missing, null,
+    false, 0, '', [] and {}."""
     return (F.when(t.isNull() | (t == "VOID"), F.lit(False))
             .when(t == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
             .when(t == "STRING", F.try_variant_get(v, "$", "string") != "")
@@ -48,47 +38,65 @@ def _truthy(v: Column) -> Column:
             .otherwise(F.coalesce(F.try_variant_get(v, "$", "double") != 0.0, F.lit(True))))
 
 
+def _f(key: str) -> str:
+    return f"_f_{key}"
+
+
+def _t(key: str) -> str:
+    return f"_t_{key}"
+
+
 def decode_messages(messages: DataFrame, payload: str = "data") -> DataFrame:
     """Add the ten transaction columns and ``reject_reason`` (null when accepted) to each message.
 
     The exact-one-object rule is checked by parsing the text twice, wrapped as ``[text]`` and as
     ``{"k": text}``: Spark's parser ignores text after a complete value, but no trailing text can
     leave both wrappers valid with a single element.
+
+    The work is laid out in stages, one projection each: parse the two wrappers, take the value,
+    take every field once as a variant, name each field's JSON type once, then type the values
+    and decide the reason. Each stage's outputs are used more than once by the next, so Catalyst
+    keeps the stages apart and every parse and lookup runs once per message.
     """
     raw = F.col(payload)
     text = raw.cast("string")
-    as_object = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
-    as_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    value = F.try_variant_get(as_object, "$.k", "variant")
-
+    fields = (*TEXT_FIELDS, "amount", "is_flagged", "timestamp")
     df = messages.withColumns({
         "_utf8": F.is_valid_utf8(raw),
-    }).withColumns({
-        "_v": F.when(F.col("_utf8") & as_array.isNotNull()
-                     & F.try_variant_get(as_array, "$[1]", "variant").isNull(), value),
+        "_arr": F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))),
+        "_obj": F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}"))),
     })
-    v = F.col("_v")
-    is_object = F.coalesce(_json_type(v).startswith("OBJECT"), F.lit(False))
+    single = (F.col("_utf8") & F.col("_arr").isNotNull()
+              & F.try_variant_get(F.col("_arr"), "$[1]", "variant").isNull())
+    df = df.withColumn("_v", F.when(single, F.try_variant_get(F.col("_obj"), "$.k", "variant")))
+    df = df.withColumns({
+        "_is_obj": F.try_variant_get(F.col("_v"), "$", "struct<>").isNotNull(),
+        **{_f(k): F.try_variant_get(F.col("_v"), f"$.{k}", "variant") for k in fields},
+    })
+    df = df.withColumns({_t(k): F.schema_of_variant(F.col(_f(k))) for k in fields})
+    df = df.withColumn("_ts_text", F.when(
+        F.col(_t("timestamp")) == "STRING",
+        F.regexp_replace(F.try_variant_get(F.col(_f("timestamp")), "$", "string"), r" UTC$", "")))
+    df = df.withColumn("_ts", iso_utc_timestamp(F.col("_ts_text"), utc_suffix_removed=True))
+
     text_ok = F.lit(True)
     for key in TEXT_FIELDS:
-        t = _json_type(_field(v, key))
+        t = F.col(_t(key))
         text_ok = text_ok & (t.isNull() | t.isin("VOID", "STRING"))
-    amount_t = _json_type(_field(v, "amount"))
+    amount_t = F.col(_t("amount"))
     amount_ok = amount_t.isNull() | (amount_t == "VOID") | amount_t.rlike(_NUMERIC_TYPES)
-    ts_t = _json_type(_field(v, "timestamp"))
-    event_time = F.when(ts_t == "STRING",
-                        iso_utc_timestamp(F.try_variant_get(v, "$.timestamp", "string")))
-
-    parsed = {key: F.try_variant_get(v, f"$.{key}", "string") for key in TEXT_FIELDS}
-    parsed["amount"] = F.try_variant_get(v, "$.amount", "decimal(18,2)")
-    parsed["is_flagged"] = _truthy(_field(v, "is_flagged"))
-    parsed["timestamp"] = event_time
-    reason = (F.when(~F.col("_utf8"), F.lit("bad_utf8"))
-              .when(~(is_object & text_ok & amount_ok), F.lit("bad_json"))
-              .when(event_time.isNull(), F.lit("bad_timestamp")))
-    return (df.withColumns(parsed)
-              .withColumn("reject_reason", reason)
-              .drop("_utf8", "_v"))
+
+    parsed = {key: F.try_variant_get(F.col(_f(key)), "$", "string") for key in TEXT_FIELDS}
+    parsed["amount"] = F.try_variant_get(F.col(_f("amount")), "$", "decimal(18,2)")
+    parsed["is_flagged"] = _truthy(F.col(_f("is_flagged")), F.col(_t("is_flagged")))
+    parsed["timestamp"] = F.col("_ts")
+    parsed["reject_reason"] = (
+        F.when(~F.col("_utf8"), F.lit("bad_utf8"))
+         .when(~(F.col("_is_obj") & text_ok & amount_ok), F.lit("bad_json"))
+         .when(F.col("_ts").isNull(), F.lit("bad_timestamp")))
+    staged = ["_utf8", "_arr", "_obj", "_v", "_is_obj", "_ts_text", "_ts",
+              *[_f(k) for k in fields], *[_t(k) for k in fields]]
+    return df.withColumns(parsed).drop(*staged)
 
 
 def accepted_transactions(decoded: DataFrame) -> DataFrame:
