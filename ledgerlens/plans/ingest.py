@@ -16,7 +16,8 @@ from ledgerlens.operators.windows import fraud_windows
 from ledgerlens.schemas import FRAUD_WINDOWS
 from ledgerlens.session import ensure_utc, run_folder
 from ledgerlens.sources.messages import (
-    REJECT_REASONS, accepted_transactions, dead_letters, decode_messages, encode_messages,
+    REJECT_REASONS, accepted_rows, accepted_transactions, dead_letters, decode_messages,
+    encode_messages, rows_where,
 )
 from ledgerlens.sources.sinks import append_to_table, create_empty_table
 from ledgerlens.sources.tables import read_table
@@ -44,7 +45,7 @@ def ingest_outcome_counts(decoded: DataFrame) -> DataFrame:
 
 def message_event_times(decoded: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Accepted messages with event time, five-minute window start and publish delay."""
-    ok = decoded.where(F.col("reject_reason").isNull())
+    ok = accepted_rows(decoded, "message_id", "publish_time", "timestamp")
     delay = (F.unix_micros("publish_time") - F.unix_micros("timestamp")).cast("double") / 1e6
     return ok.select("message_id", "publish_time", F.col("timestamp").alias("event_time"),
                      window_floor(F.col("timestamp"), window_seconds).alias("window_start"),
@@ -61,7 +62,7 @@ def late_messages(decoded: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECON
     running maximum over one row per second, and earlier messages within the same second from a
     window partitioned by that second.
     """
-    ok = (decoded.where(F.col("reject_reason").isNull())
+    ok = (accepted_rows(decoded, "message_id", "publish_time", "timestamp")
                  .select("message_id", "publish_time", F.col("timestamp").alias("event_time"),
                          F.unix_micros("publish_time").alias("pub_us"),
                          F.unix_micros("timestamp").alias("ev_us")))
@@ -93,7 +94,7 @@ def transaction_totals(tx: DataFrame, decoded: DataFrame) -> DataFrame:
     stream = tx.select(F.lit(1).alias("row"), "amount",
                        F.coalesce("is_flagged", F.lit(False)).alias("flag"),
                        "merchant_name", "card_type", F.lit(0).alias("dead"))
-    rejected = decoded.where(F.col("reject_reason").isNotNull()).select(
+    rejected = rows_where(decoded, F.col("reject_reason").isNotNull(), "message_id").select(
         F.lit(0).alias("row"), F.lit(None).cast("decimal(18,2)").alias("amount"),
         F.lit(False).alias("flag"), none_s.alias("merchant_name"), none_s.alias("card_type"),
         F.lit(1).alias("dead"))

@@ -99,15 +99,32 @@ def decode_messages(messages: DataFrame, payload: str = "data") -> DataFrame:
     return df.withColumns(parsed).drop(*staged)
 
 
+def rows_where(decoded: DataFrame, condition: Column, *columns: str | Column) -> DataFrame:
+    """The given columns of the decoded rows that meet ``condition``.
+
+    The rows are emitted through ``inline`` rather than kept by a filter. A filter on a decoded
+    column is pushed beneath the decode's projections, where Catalyst rewrites it in terms of the
+    raw payload and so repeats every parse and field lookup inside the filter; a generator is not
+    moved, so each message is still decoded once.
+    """
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    return decoded.select(F.inline(F.when(condition, F.array(F.struct(*cols)))))
+
+
+def accepted_rows(decoded: DataFrame, *columns: str | Column) -> DataFrame:
+    """The given columns of the accepted messages."""
+    return rows_where(decoded, F.col("reject_reason").isNull(), *columns)
+
+
 def accepted_transactions(decoded: DataFrame) -> DataFrame:
     """The typed transaction rows of the accepted messages, in the table's column order."""
-    return decoded.where(F.col("reject_reason").isNull()).select(*TRANSACTION_COLUMNS)
+    return accepted_rows(decoded, *TRANSACTION_COLUMNS)
 
 
 def dead_letters(decoded: DataFrame, payload: str = "data") -> DataFrame:
     """The rejected messages: ``message_id``, the unchanged bytes as ``raw``, and the reason."""
-    return (decoded.where(F.col("reject_reason").isNotNull())
-                   .select("message_id", F.col(payload).alias("raw"), "reject_reason"))
+    return rows_where(decoded, F.col("reject_reason").isNotNull(),
+                      "message_id", F.col(payload).alias("raw"), "reject_reason")
 
 
 def encode_messages(transactions: DataFrame) -> DataFrame:
