@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.rounding import safe_money_sum
+from ledgerlens.functions.sketches import DISTINCT_LG_K, approx_distinct
 from ledgerlens.functions.text import js_trim
 from ledgerlens.functions.timestamps import utc_date
 from ledgerlens.operators.duplicates import copies_and_versions
@@ -309,14 +310,18 @@ FROM v GROUP BY transaction_id HAVING SUM(n) >= 2
 
 
 def distinct_users_per_window_approx(tx: DataFrame, duration: str = DEFAULT_DURATION,
-                                     rsd: float = 0.01) -> DataFrame:
-    """Per five-minute window: exact rows and a HyperLogLog++ estimate of distinct users."""
+                                     lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """Per five-minute window: exact rows and a HyperLogLog estimate of distinct users.
+
+    The sketch keeps per-window memory bounded however many users a window holds, and the
+    partial sketches merge map-side, so no (window, user) pairs are shuffled.
+    """
     agg = (tx.where(F.col("timestamp").isNotNull())
              .groupBy(F.window("timestamp", duration).alias("w"))
              .agg(F.count(F.lit(1)).alias("transactions"),
-                  F.approx_count_distinct("user_id", rsd).alias("users")))
+                  approx_distinct("user_id", lg_k).alias("users")))
     return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "transactions", F.col("users").cast("double").alias("users"))
+                      "transactions", "users")
 
 
 def amount_percentiles_by_card_approx(tx: DataFrame, accuracy: int = 10_000) -> DataFrame:

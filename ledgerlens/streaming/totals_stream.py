@@ -1,7 +1,7 @@
 """Headline stream totals kept up to date as transactions arrive.
 
 A global streaming aggregation holds the running totals in the state store: exact row, volume and
-flag counts, and HyperLogLog++ sketches for the distinct merchant and card-network counts (exact
+flag counts, and HyperLogLog sketches for the distinct merchant and card-network counts (exact
 distinct counts are not available on a stream and would need state growing with the values).
 After each micro-batch the one-row result is written to a folder named by the batch id; a replayed
 batch overwrites its own folder, so the output is idempotent, and the latest batch holds the
@@ -15,20 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions.rounding import safe_money_sum
+from ledgerlens.functions.sketches import DISTINCT_LG_K, approx_distinct
 from ledgerlens.session import ensure_utc, run_folder
 from ledgerlens.sources.tables import stream_table
 
-DISTINCT_RSD = 0.01
-
-
-def running_totals(tx: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def running_totals(tx: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Totals over every row read so far (no watermark: late rows count)."""
     return tx.agg(
         F.count(F.lit(1)).alias("total_transactions"),
         safe_money_sum(F.col("amount")).alias("total_volume"),
         F.count_if(F.coalesce("is_flagged", F.lit(False))).alias("flagged_transactions"),
-        F.approx_count_distinct("merchant_name", rsd).cast("double").alias("merchants"),
-        F.approx_count_distinct("card_type", rsd).cast("double").alias("card_types"))
+        approx_distinct("merchant_name", lg_k).alias("merchants"),
+        approx_distinct("card_type", lg_k).alias("card_types"))
 
 
 def start_totals_stream(tx_stream: DataFrame, output: str, checkpoint: str,
