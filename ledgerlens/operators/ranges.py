@@ -4,13 +4,14 @@ A literal ``ts BETWEEN start AND end`` join plans as a broadcast nested loop ove
 transaction. Instead the count in ``[start, end]`` is ``le(end) - lt(start)``, where ``le(x)`` and
 ``lt(x)`` count the events at or before, and strictly before, the point ``x``:
 
-* events are first reduced to one row per distinct timestamp and then per time bucket;
+* the events are aggregated once, map-side, into one row per time bucket holding the bucket's
+  count and the count of events exactly on its start, so the shuffle carries one row per bucket
+  per task, not one per event;
 * the events of all buckets before a point's bucket come from a running sum over the buckets and
   the points together, a table whose size follows the time span and the number of ranges, not the
   number of events;
-* the events inside the point's own bucket come from an equi-join on the exact timestamp when the
-  point lies on a bucket boundary (every aligned window does), and from a join with that one
-  bucket's distinct timestamps otherwise.
+* a point on a bucket boundary (every aligned window bound is one) takes the events exactly at it
+  from its bucket's row; only a point inside a bucket joins back to that bucket's events.
 """
 
 from __future__ import annotations
@@ -29,10 +30,10 @@ def closed_range_counts(ranges: DataFrame, events: DataFrame, start: str = "wind
     ``ts`` lies in the closed range; copies count, null timestamps never; 0 when none."""
     width = F.lit(bucket_seconds * 1_000_000)
     ev = (events.where(F.col(ts).isNotNull())
-                .groupBy(F.unix_micros(F.col(ts)).alias("us"))
-                .agg(F.count(F.lit(1)).alias("c"))
+                .select(F.unix_micros(F.col(ts)).alias("us"))
                 .withColumn("b", F.col("us") - F.pmod(F.col("us"), width)))
-    per_bucket = ev.groupBy("b").agg(F.sum("c").alias("tot"))
+    per_bucket = ev.groupBy("b").agg(F.count(F.lit(1)).cast("long").alias("tot"),
+                                     F.count_if(F.col("us") == F.col("b")).cast("long").alias("at_b"))
 
     spans = ranges.select(F.col(start).alias("s"), F.col(end).alias("e")).distinct()
     points = (spans.where(F.col("s") <= F.col("e"))
@@ -43,37 +44,42 @@ def closed_range_counts(ranges: DataFrame, events: DataFrame, start: str = "wind
                                 F.lit(False).alias("inclusive")))))
                    .withColumn("b", F.col("x") - F.pmod(F.col("x"), width)))
 
-    marks = points.select("b", F.lit(0).alias("o"), F.lit(0).cast("long").alias("tot"),
-                          "s", "e", "sign", "x", "inclusive")
+    # Each bucket's row sorts just before the points in that bucket, so at a point the running
+    # sum has passed its own bucket; the last bucket row seen says whether that bucket has events.
+    marks = points.select("b", F.lit(1).alias("o"), F.lit(0).cast("long").alias("tot"),
+                          F.lit(0).cast("long").alias("at_b"), "s", "e", "sign", "x", "inclusive")
     buckets = per_bucket.select(
-        "b", F.lit(1).alias("o"), F.col("tot").cast("long").alias("tot"),
+        "b", F.lit(0).alias("o"), "tot", "at_b",
         F.lit(None).cast("timestamp").alias("s"), F.lit(None).cast("timestamp").alias("e"),
         F.lit(None).cast("int").alias("sign"), F.lit(None).cast("long").alias("x"),
         F.lit(None).cast("boolean").alias("inclusive"))
     running = Window.orderBy("b", "o").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bucket_row = F.col("o") == 0
+    last_of = {c: F.last(F.when(bucket_row, F.col(c)), ignorenulls=True).over(running)
+               for c in ("b", "tot", "at_b")}
     prefixed = (marks.unionByName(buckets)
-                     .withColumn("before", F.sum("tot").over(running))
-                     .where(F.col("o") == 0)
-                     .drop("o", "tot"))
+                     .withColumns({"through": F.sum("tot").over(running),
+                                   "own_b": last_of["b"], "own_tot": last_of["tot"],
+                                   "own_at": last_of["at_b"]})
+                     .where(F.col("o") == 1)
+                     .withColumn("own", F.coalesce(F.col("own_b") == F.col("b"), F.lit(False)))
+                     .select("s", "e", "sign", "x", "inclusive", "b",
+                             (F.col("through") - F.when(F.col("own"), F.col("own_tot"))
+                              .otherwise(0)).alias("before"),
+                             F.when(F.col("own"), F.col("own_at")).otherwise(0).alias("at_b")))
 
-    aligned = (prefixed.where(F.col("x") == F.col("b"))
-                       .join(ev.select(F.col("us").alias("x"), "c"), "x", "left")
-                       .select("s", "e", "sign", "before",
-                               F.when(F.col("inclusive"), F.coalesce("c", F.lit(0)))
-                                .otherwise(F.lit(0)).alias("inside")))
-    inner = prefixed.where(F.col("x") != F.col("b"))
-    inner_ev = ev.select(F.col("b").alias("eb"), "us", "c")
-    partial = (inner.join(inner_ev,
-                          (inner["b"] == inner_ev["eb"])
-                          & F.when(inner["inclusive"], inner_ev["us"] <= inner["x"])
-                             .otherwise(inner_ev["us"] < inner["x"]),
-                          "left")
-                    .groupBy("s", "e", "sign", "x", "inclusive", "before")
-                    .agg(F.coalesce(F.sum("c"), F.lit(0)).alias("inside"))
-                    .select("s", "e", "sign", "before", "inside"))
-    totals = (aligned.unionByName(partial)
-                     .groupBy("s", "e")
-                     .agg(F.sum(F.col("sign") * (F.col("before") + F.col("inside"))).alias("n")))
+    # Events in the point's own bucket up to the point, for points inside a bucket only.
+    off = points.where(F.col("x") != F.col("b")).select("b", "x", "inclusive").distinct()
+    up_to = F.when(F.col("inclusive"), F.col("us") <= F.col("x")).otherwise(F.col("us") < F.col("x"))
+    partial = (off.join(ev, "b").where(up_to)
+                  .groupBy("b", "x", "inclusive").agg(F.count(F.lit(1)).cast("long").alias("part")))
+
+    inside = (F.when(F.col("x") == F.col("b"),
+                     F.when(F.col("inclusive"), F.col("at_b")).otherwise(0))
+               .otherwise(F.coalesce(F.col("part"), F.lit(0))))
+    totals = (prefixed.join(partial, ["b", "x", "inclusive"], "left")
+                      .groupBy("s", "e")
+                      .agg(F.sum(F.col("sign") * (F.col("before") + inside)).alias("n")))
     return (spans.join(totals, ["s", "e"], "left")
                  .select(F.col("s").alias(start), F.col("e").alias(end),
                          F.coalesce(F.col("n"), F.lit(0)).cast("long").alias(count_name)))
