@@ -6,14 +6,16 @@ import re
 
 import pytest
 
-from ledgerlens.plans import fraud, ingest, loads, reconciliation, settlements, transactions
+from ledgerlens.plans import (
+    audit, fraud, ingest, loads, reconciliation, settlements, transactions,
+)
 
 # Jobs that write an output table as part of their work; the rest only build a plan.
 WRITING_JOBS = {"fraud_windows_from_messages_job", "settlement_merge_job",
                 "settlement_csv_export_job"}
 
 BATCH_JOBS = [
-    fn for module in (fraud, ingest, loads, reconciliation, settlements, transactions)
+    fn for module in (audit, fraud, ingest, loads, reconciliation, settlements, transactions)
     for name, fn in inspect.getmembers(module, inspect.isfunction)
     if name.endswith("_job") and fn.__module__ == module.__name__ and name not in WRITING_JOBS
 ]
