@@ -94,6 +94,7 @@ def read_settlement_files(spark: SparkSession, path: str) -> DataFrame:
     """
     text = (spark.read.option("lineSep", "\n").text(path)
             .select(F.col("_metadata.file_name").alias("file_name"),
+                    F.col("_metadata.file_path").alias("_path"),
                     F.col("_metadata.file_block_start").alias("_block"),
                     F.monotonically_increasing_id().alias("_pos"),
                     F.col("value").alias("line")))
@@ -102,8 +103,50 @@ def read_settlement_files(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    return (text.join(splits, ["file_name", "_block"])
-                .select("file_name",
-                        (F.col("_pos") - F.col("_first") + F.col("_before") + 1)
-                        .cast("long").alias("line_number"),
-                        "line"))
+    numbered = (text.join(splits, ["file_name", "_block"])
+                    .select("file_name", "_path",
+                            (F.col("_pos") - F.col("_first") + F.col("_before") + 1)
+                            .cast("long").alias("line_number"),
+                            "line"))
+    return restore_byte_order_marks(numbered).drop("_path")
+
+
+# The UTF-8 byte-order mark, as text and as the three bytes that start a marked file.
+UTF8_BOM = "\ufeff"
+UTF8_BOM_BYTES = [0xEF, 0xBB, 0xBF]
+
+
+def files_with_byte_order_mark(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The files among ``paths`` (URIs) whose first three bytes are a UTF-8 byte-order mark.
+
+    Three bytes are read per file through the file system the path names, so this costs one
+    small read per file, like the listing Spark already does when it discovers the files.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    marked = []
+    for p in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(p))
+        stream = hpath.getFileSystem(conf).open(hpath)
+        try:
+            head = [stream.read() for _ in UTF8_BOM_BYTES]
+        finally:
+            stream.close()
+        if head == UTF8_BOM_BYTES:
+            marked.append(p)
+    return marked
+
+
+def restore_byte_order_marks(lines: DataFrame, path_col: str = "_path") -> DataFrame:
+    """Put back the byte-order mark that Spark's text reader drops from a file's first line.
+
+    The header rule compares the untrimmed first field, so a marked header line must keep its
+    mark to be judged as the loader judges it. Only the distinct file paths reach the driver.
+    """
+    paths = [r[0] for r in lines.select(path_col).distinct().collect()]
+    marked = files_with_byte_order_mark(lines.sparkSession, paths)
+    if not marked:
+        return lines
+    first = (F.col("line_number") == 1) & F.col(path_col).isin(marked)
+    return lines.withColumn("line", F.when(first, F.concat(F.lit(UTF8_BOM), F.col("line")))
+                                     .otherwise(F.col("line")))

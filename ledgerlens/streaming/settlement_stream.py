@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.sources.settlement_files import (
-    accepted_settlements, parse_settlement_lines, rejected_lines,
+    accepted_settlements, parse_settlement_lines, rejected_lines, restore_byte_order_marks,
 )
 
 
@@ -31,7 +31,7 @@ def number_lines(batch: DataFrame) -> DataFrame:
         Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     return (rows.join(splits, ["file_name", "_block"])
-                .select("file_name",
+                .select("file_name", "_path",
                         (F.col("_pos") - F.col("_first") + F.col("_before") + 1)
                         .cast("long").alias("line_number"),
                         "line"))
@@ -39,12 +39,13 @@ def number_lines(batch: DataFrame) -> DataFrame:
 
 def landing_stream(spark: SparkSession, landing: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw settlement files as a stream of ``(file_name, _block, line)`` rows."""
+    """Raw settlement files as a stream of ``(file_name, _path, _block, line)`` rows."""
     reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(landing).select(
         F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("value").alias("line"))
 
@@ -58,12 +59,16 @@ def start_settlement_load(spark: SparkSession, landing: str, output: str, checkp
     ``output/rejects/batch=N``.
     """
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_settlement_lines(number_lines(batch)).persist()
+        # Cached so that finding the batch's files and parsing its lines read the files once.
+        numbered = number_lines(batch).persist()
+        lines = restore_byte_order_marks(numbered).drop("_path")
+        parsed = parse_settlement_lines(lines).persist()
         accepted_settlements(parsed).write.mode("overwrite").parquet(
             f"{output}/settlements/batch={batch_id}")
         rejected_lines(parsed).write.mode("overwrite").parquet(
             f"{output}/rejects/batch={batch_id}")
         parsed.unpersist()
+        numbered.unpersist()
 
     writer = (landing_stream(spark, landing, max_files_per_trigger).writeStream
               .option("checkpointLocation", checkpoint).foreachBatch(load_batch))
