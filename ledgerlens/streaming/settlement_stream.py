@@ -9,6 +9,8 @@ overwrites its own folders, so the output stays exactly once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -52,17 +54,21 @@ def landing_stream(spark: SparkSession, landing: str,
 
 def start_settlement_load(spark: SparkSession, landing: str, output: str, checkpoint: str,
                           max_files_per_trigger: int | None = None,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True,
+                          line_transform: Callable[[DataFrame], DataFrame] = parse_settlement_lines
+                          ) -> StreamingQuery:
     """Load every file in ``landing`` not loaded before into ``output``.
 
     Accepted rows go to ``output/settlements/batch=N``, rejected lines with their reason to
-    ``output/rejects/batch=N``.
+    ``output/rejects/batch=N``. ``line_transform`` turns numbered lines into settlement columns
+    plus ``reject_reason``; it defaults to the standard line rules and can be replaced, as with
+    ``DataFrame.transform``, for a file layout that needs other rules.
     """
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         # Cached so that finding the batch's files and parsing its lines read the files once.
         numbered = number_lines(batch).persist()
         lines = restore_byte_order_marks(numbered).drop("_path")
-        parsed = parse_settlement_lines(lines).persist()
+        parsed = lines.transform(line_transform).persist()
         accepted_settlements(parsed).write.mode("overwrite").parquet(
             f"{output}/settlements/batch={batch_id}")
         rejected_lines(parsed).write.mode("overwrite").parquet(
