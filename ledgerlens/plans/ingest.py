@@ -52,37 +52,56 @@ def message_event_times(decoded: DataFrame, window_seconds: int = WINDOW_SECONDS
                      delay.alias("publish_delay_seconds"))
 
 
+def _earlier_maxima(per_us: DataFrame) -> DataFrame:
+    """For each distinct publish microsecond ``pub_us`` with maximum event time ``m``: ``before``,
+    the greatest ``m`` over all strictly earlier publish microseconds (null when none).
+
+    The running maximum is taken in three levels so that no task holds more than a bounded slice:
+    over hours (one row per hour of the span, in one ordered window), over the seconds of each
+    hour (at most 3,600 rows per partition) and over the microseconds of each second (at most one
+    million rows per partition, however many messages share them).
+    """
+    second, hour = 1_000_000, 3_600_000_000
+    per_us = per_us.withColumns({
+        "sec": F.col("pub_us") - F.pmod(F.col("pub_us"), F.lit(second)),
+        "hour": F.col("pub_us") - F.pmod(F.col("pub_us"), F.lit(hour))})
+    per_sec = per_us.groupBy("hour", "sec").agg(F.max("m").alias("m"))
+    per_hour = per_sec.groupBy("hour").agg(F.max("m").alias("m"))
+
+    def earlier(*partition: str, order: str):
+        spec = Window.partitionBy(*partition).orderBy(order) if partition else Window.orderBy(order)
+        return F.max("m").over(spec.rowsBetween(Window.unboundedPreceding, -1))
+
+    hours = per_hour.select("hour", earlier(order="hour").alias("carry_h"))
+    seconds = per_sec.select("sec", earlier("hour", order="sec").alias("carry_s"))
+    micros = per_us.select("pub_us", "sec", "hour", earlier("sec", order="pub_us").alias("carry_u"))
+    return (micros.join(seconds, "sec", "left").join(hours, "hour", "left")
+                  .select("pub_us", F.greatest("carry_u", "carry_s", "carry_h").alias("before")))
+
+
 def late_messages(decoded: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
                   window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Accepted messages whose five-minute window the stream's watermark had already closed.
 
     A message's watermark is the greatest event time among accepted messages published strictly
-    earlier, minus the delay. That running maximum over publish time is computed in two levels so
-    no single task sees the whole stream: the maximum of every earlier publish second comes from a
-    running maximum over one row per second, and earlier messages within the same second from a
-    window partitioned by that second.
+    earlier, minus the delay. Messages are first reduced to one row per distinct publish
+    microsecond, the running maximum is taken over those rows in levels, and the watermarks are
+    joined back to the messages on the publish microsecond.
     """
     ok = (accepted_rows(decoded, "message_id", "publish_time", "timestamp")
-                 .select("message_id", "publish_time", F.col("timestamp").alias("event_time"),
-                         F.unix_micros("publish_time").alias("pub_us"),
-                         F.unix_micros("timestamp").alias("ev_us")))
-    ok = ok.withColumn("sec", F.col("pub_us") - F.pmod(F.col("pub_us"), F.lit(1_000_000)))
-    seconds = ok.groupBy("sec").agg(F.max("ev_us").alias("sec_max"))
-    before = Window.orderBy("sec").rowsBetween(Window.unboundedPreceding, -1)
-    carry = seconds.select("sec", F.max("sec_max").over(before).alias("carry"))
-    within = (Window.partitionBy("sec").orderBy("pub_us")
-              .rangeBetween(Window.unboundedPreceding, -1))
-    marked = (ok.withColumn("inside", F.max("ev_us").over(within))
-                .join(carry, "sec", "left"))
-    high = F.greatest(F.col("carry"), F.col("inside"))
+            .select("message_id", "publish_time", F.col("timestamp").alias("event_time"),
+                    F.unix_micros("publish_time").alias("pub_us"),
+                    F.unix_micros("timestamp").alias("ev_us")))
+    marks = _earlier_maxima(ok.groupBy("pub_us").agg(F.max("ev_us").alias("m")))
     width = window_seconds * 1_000_000
     start = F.col("ev_us") - F.pmod(F.col("ev_us"), F.lit(width))
-    watermark = high - F.lit(delay_seconds * 1_000_000)
-    return (marked.withColumn("wm", watermark).withColumn("ws", start)
-                  .where(F.col("wm").isNotNull() & (F.col("ws") + F.lit(width) <= F.col("wm")))
-                  .select("message_id", "publish_time", "event_time",
-                          F.timestamp_micros("ws").alias("window_start"),
-                          F.timestamp_micros("wm").alias("watermark")))
+    watermark = F.col("before") - F.lit(delay_seconds * 1_000_000)
+    return (ok.join(marks, "pub_us")
+              .withColumn("wm", watermark).withColumn("ws", start)
+              .where(F.col("wm").isNotNull() & (F.col("ws") + F.lit(width) <= F.col("wm")))
+              .select("message_id", "publish_time", "event_time",
+                      F.timestamp_micros("ws").alias("window_start"),
+                      F.timestamp_micros("wm").alias("watermark")))
 
 
 def transaction_totals(tx: DataFrame, decoded: DataFrame) -> DataFrame:
