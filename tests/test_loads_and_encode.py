@@ -85,3 +85,40 @@ def test_message_encode_round_trips_through_ingest(spark, request, folder):
 
 def test_settlement_columns_are_the_csv_header():
     assert ld.CSV_HEADER.split(",") == list(SETTLEMENT_COLUMNS)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_settlement_file_summary_matches_brute_force(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    want = defaultdict(lambda: {"lines": 0, "accepted": 0, "header": 0, "short_row": 0,
+                                "bad_date": 0, "net_settled": None})
+    for ln in read_table(spark, tables, "settlement_lines").collect():
+        reason, row = brute.parse_line(ln.line)
+        f = want[ln.file_name]
+        f["lines"] += 1
+        if reason:
+            f[reason] += 1
+            continue
+        f["accepted"] += 1
+        if row[5] == "SETTLED" and row[4] is not None:
+            f["net_settled"] = row[4] if f["net_settled"] is None else f["net_settled"] + row[4]
+    got = {r.file_name: r.asDict() for r in ld.settlement_file_summary_job(spark, tables).collect()}
+    assert set(got) == set(want)
+    for name, f in want.items():
+        g = got[name]
+        assert g["lines"] == g["accepted"] + g["header"] + g["short_row"] + g["bad_date"]
+        assert {k: norm(g[k]) for k in f} == {k: norm(v) for k, v in f.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_transaction_totals_match_brute_force(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    rows = read_table(spark, tables, "transactions_raw").collect()
+    amounts = [r.amount for r in rows if r.amount is not None]
+    dead = sum(1 for m in read_table(spark, tables, "tx_messages").collect()
+               if brute.decode(bytes(m.data))[0] is not None)
+    want = norm((len(rows), sum(amounts) if amounts else None,
+                 sum(1 for r in rows if r.is_flagged), dead,
+                 len({r.merchant_name for r in rows if r.merchant_name is not None}),
+                 len({r.card_type for r in rows if r.card_type is not None})))
+    assert rows_of(ig.transaction_totals_job(spark, tables)) == [want]
