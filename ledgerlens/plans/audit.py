@@ -3,7 +3,7 @@
 The checks fall in five areas: row counts (the stored windows account for every timestamped
 transaction), settlement data quality, normalisation (statuses and names as the loader leaves
 them), fraud logic (window counts, rate and risk level, and the producer's amount rule), and the
-three-way report (windows whose settlement figures the original report multiplies).
+three-way report (windows whose settlement figures the fan-out report multiplies).
 
 Each area is one global aggregation with a map-side partial phase, so every table is read in a
 single pass per area and the shuffle carries one row per task; the results are stacked with
