@@ -29,12 +29,21 @@ WINDOW_SECONDS = 300
 
 
 def ingest_outcome_counts(decoded: DataFrame) -> DataFrame:
-    """Messages and distinct message ids per ingest outcome; all four outcomes always appear."""
+    """Messages and distinct message ids per ingest outcome; all four outcomes always appear.
+
+    Messages are first counted per outcome and message id, a partial aggregate that collapses
+    redelivered copies map-side; the four outcomes' totals are then one small global aggregate,
+    so no row is expanded per distinct count.
+    """
     outcome = F.coalesce(F.col("reject_reason"), F.lit(ACCEPTED))
-    agg = decoded.agg(*[
+    per_id = decoded.groupBy(outcome.alias("outcome"), "message_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    agg = per_id.agg(*[
         expr for name in OUTCOMES for expr in (
-            F.count_if(outcome == name).alias(f"{name}__messages"),
-            F.count_distinct(F.when(outcome == name, F.col("message_id"))).alias(f"{name}__ids"))])
+            F.coalesce(F.sum(F.when(F.col("outcome") == name, F.col("n"))), F.lit(0))
+            .alias(f"{name}__messages"),
+            F.count_if((F.col("outcome") == name) & F.col("message_id").isNotNull())
+            .alias(f"{name}__ids"))])
     stacked = F.inline(F.array(*[
         F.struct(F.lit(name).alias("outcome"),
                  F.col(f"{name}__messages").cast("long").alias("messages"),

@@ -94,3 +94,17 @@ def test_settlement_csv_export_round_trips(spark, request, folder):
     want = Counter(tuple(field(v) for v in row) for row in table)
     assert got == want
     assert len(parsed) - 1 == len(table)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_outcome_counts_match_python_rules(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    messages, ids = Counter(), {o: set() for o in ig.OUTCOMES}
+    for m in read_table(spark, tables, "tx_messages").select("message_id", "data").collect():
+        outcome = brute.decode(bytes(m.data))[0] or "accepted"
+        messages[outcome] += 1
+        if m.message_id is not None:
+            ids[outcome].add(m.message_id)
+    got = {r.outcome: (r.messages, r.message_ids)
+           for r in ig.ingest_outcome_counts_job(spark, tables).collect()}
+    assert got == {o: (messages[o], len(ids[o])) for o in ig.OUTCOMES}
