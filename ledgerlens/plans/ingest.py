@@ -14,7 +14,7 @@ from ledgerlens.functions.rounding import safe_money_sum
 from ledgerlens.functions.timestamps import window_floor
 from ledgerlens.operators.windows import fraud_windows
 from ledgerlens.schemas import FRAUD_WINDOWS
-from ledgerlens.session import ensure_utc, run_folder
+from ledgerlens.session import ensure_utc, reliable_checkpoint, run_folder
 from ledgerlens.sources.messages import (
     REJECT_REASONS, accepted_rows, accepted_transactions, dead_letters, decode_messages,
     encode_messages, rows_where,
@@ -95,12 +95,14 @@ def late_messages(decoded: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECON
     A message's watermark is the greatest event time among accepted messages published strictly
     earlier, minus the delay. Messages are first reduced to one row per distinct publish
     microsecond, the running maximum is taken over those rows in levels, and the watermarks are
-    joined back to the messages on the publish microsecond.
+    joined back to the messages on the publish microsecond. The accepted rows are used twice, so
+    their five narrow columns are checkpointed once rather than decoding the messages twice.
     """
-    ok = (accepted_rows(decoded, "message_id", "publish_time", "timestamp")
-            .select("message_id", "publish_time", F.col("timestamp").alias("event_time"),
-                    F.unix_micros("publish_time").alias("pub_us"),
-                    F.unix_micros("timestamp").alias("ev_us")))
+    ok = reliable_checkpoint(
+        accepted_rows(decoded, "message_id", "publish_time", "timestamp")
+        .select("message_id", "publish_time", F.col("timestamp").alias("event_time"),
+                F.unix_micros("publish_time").alias("pub_us"),
+                F.unix_micros("timestamp").alias("ev_us")))
     marks = _earlier_maxima(ok.groupBy("pub_us").agg(F.max("ev_us").alias("m")))
     width = window_seconds * 1_000_000
     start = F.col("ev_us") - F.pmod(F.col("ev_us"), F.lit(width))

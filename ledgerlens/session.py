@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -40,6 +40,19 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back, with its lineage cut.
+
+    Used where a plan would otherwise compute an expensive input twice. The folder comes from
+    the session; Spark's checkpoint directory is pointed at it when it is not yet set.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_root(spark)}/checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the shared root for one run of ``job``."""
     return f"{shared_root(spark)}/ledgerlens/{job}/{uuid.uuid4().hex}"
