@@ -22,7 +22,7 @@ def binary_round(x: Column, digits: int = 2) -> Column:
 
 
 def half_up(x: Column, digits: int = 2, precision: int = 18) -> Column:
-    """Decimal rounded half away from zero, as ``decimal(precision, digits)``; null if it overflows."""
+    """Decimal rounded half away from zero, as ``decimal(precision, digits)``; null on overflow."""
     return F.round(x, digits).try_cast(f"decimal({precision},{digits})")
 
 

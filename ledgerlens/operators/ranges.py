@@ -32,8 +32,9 @@ def closed_range_counts(ranges: DataFrame, events: DataFrame, start: str = "wind
     ev = (events.where(F.col(ts).isNotNull())
                 .select(F.unix_micros(F.col(ts)).alias("us"))
                 .withColumn("b", F.col("us") - F.pmod(F.col("us"), width)))
+    on_start = F.count_if(F.col("us") == F.col("b")).cast("long")
     per_bucket = ev.groupBy("b").agg(F.count(F.lit(1)).cast("long").alias("tot"),
-                                     F.count_if(F.col("us") == F.col("b")).cast("long").alias("at_b"))
+                                     on_start.alias("at_b"))
 
     spans = ranges.select(F.col(start).alias("s"), F.col(end).alias("e")).distinct()
     points = (spans.where(F.col("s") <= F.col("e"))
@@ -70,7 +71,8 @@ def closed_range_counts(ranges: DataFrame, events: DataFrame, start: str = "wind
 
     # Events in the point's own bucket up to the point, for points inside a bucket only.
     off = points.where(F.col("x") != F.col("b")).select("b", "x", "inclusive").distinct()
-    up_to = F.when(F.col("inclusive"), F.col("us") <= F.col("x")).otherwise(F.col("us") < F.col("x"))
+    up_to = (F.when(F.col("inclusive"), F.col("us") <= F.col("x"))
+               .otherwise(F.col("us") < F.col("x")))
     partial = (off.join(ev, "b").where(up_to)
                   .groupBy("b", "x", "inclusive").agg(F.count(F.lit(1)).cast("long").alias("part")))
 

@@ -13,4 +13,5 @@ def top_key(key: Column, measure: Column) -> Column:
     unlike ``row_number`` over a window, it works on a stream and never gathers a group in one
     place. Rows whose measure is null are ignored.
     """
-    return F.min_by(key, F.when(measure.isNotNull(), F.struct((-measure).alias("m"), key.alias("k"))))
+    rank = F.struct((-measure).alias("m"), key.alias("k"))
+    return F.min_by(key, F.when(measure.isNotNull(), rank))

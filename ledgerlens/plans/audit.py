@@ -54,11 +54,13 @@ def payment_audit(tx: DataFrame, s: DataFrame, fw: DataFrame) -> DataFrame:
     def untrimmed(c: str):
         return F.coalesce(js_trim(F.col(c)) != F.col(c), F.lit(False))
 
+    status = F.col("settlement_status")
     normal = _checks(s.agg(
-        F.count_if(F.coalesce(F.col("settlement_status") != F.upper(js_trim(F.col("settlement_status"))),
-                              F.lit(False))).alias("status_trimmed_upper"),
-        F.count_if(untrimmed("merchant_name") | untrimmed("card_type") | untrimmed("bank_reference"))
-        .alias("names_trimmed")), "normalisation", ["status_trimmed_upper", "names_trimmed"])
+        F.count_if(F.coalesce(status != F.upper(js_trim(status)), F.lit(False)))
+        .alias("status_trimmed_upper"),
+        F.count_if(untrimmed("merchant_name") | untrimmed("card_type")
+                   | untrimmed("bank_reference")).alias("names_trimmed")),
+        "normalisation", ["status_trimmed_upper", "names_trimmed"])
 
     windows = fraud_window_consistency(fw).where(F.col("check_name").isin(*FRAUD_LOGIC_CHECKS))
     amount_rule = _checks(tx.agg(

@@ -253,8 +253,9 @@ def three_way_report(fw: DataFrame, s: DataFrame, tx: DataFrame | None = None,
 
     With ``fan_out`` (the report as first written, with its range join), every settlement measure
     is multiplied by ``k x max(n, 1)``: ``k`` stored rows share the window's seven key columns
-    and ``n`` streamed transactions fall in its closed range. Without it each window shows its day's totals once;
-    those totals repeat on every window of the day and must not be added across windows.
+    and ``n`` streamed transactions fall in its closed range. Without it each window shows its
+    day's totals once; those totals repeat on every window of the day and must not be added
+    across windows.
     """
     windows = fw.groupBy(*REPORT_KEYS).agg(F.count(F.lit(1)).alias("k"))
     days = _day_totals(s)
