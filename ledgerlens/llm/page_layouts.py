@@ -48,11 +48,11 @@ def _wrapped(container: str, inner: str) -> str:
     return inner
 
 
-def _body(rng: random.Random, main: list[str]) -> str:
-    """One element of an article; its texts go to ``main``."""
+def _body(rng: random.Random, main: list[str], longest: int) -> str:
+    """One element of an article, with texts of up to ``longest`` words that go to ``main``."""
     kind = rng.choices(["p", "h2", "ul", "blockquote", "pre", "table", "figure", "div"],
                        [30, 4, 3, 2, 1, 1, 1, 2])[0]
-    texts = [_words(rng, *((2, 8) if kind == "h2" else (1, 90)))
+    texts = [_words(rng, *((2, 8) if kind == "h2" else (1, longest)))
              for _ in range(rng.randint(2, 6) if kind in ("ul", "table") else 1)]
     main += texts
     if kind in ("ul", "table"):
@@ -84,7 +84,8 @@ def _surrounding(rng: random.Random, kind: str) -> str:
 def made_up_page(rng: random.Random) -> tuple[str, set[str]]:
     """The html of a page and the texts of its article."""
     main: list[str] = []
-    body = [_body(rng, main) for _ in range(rng.choice([1, 2, 4, 8, 16, 30]))]
+    longest = rng.choice([3, 12, 90, 90])
+    body = [_body(rng, main, longest) for _ in range(rng.choice([1, 2, 4, 8, 16, 30]))]
     if rng.random() < 0.8:
         main.append(title := _words(rng, 2, 9))
         head = f"<h1>{title}</h1>"
