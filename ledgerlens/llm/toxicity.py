@@ -22,7 +22,7 @@ from ledgerlens.sources.tables import read_table
 
 LETTERS = regex.compile(r"\p{L}+")
 PREFIXES = (4, 5, 6, 7)
-MOST_TRAINING_DOCS = 12_000
+MOST_TRAINING_DOCS = 6_000
 THRESHOLD = 0.5
 
 
@@ -61,16 +61,22 @@ class Marks:
     @classmethod
     def of(cls, samples: list[str]) -> Marks:
         number: dict[str, int] = {}
-        memory: dict[str, list[int]] = {}
+        memory: dict[str, np.ndarray] = {}  # for the words that recur
+        once: set[int] = set()
         rows, marks = [], []
         for row, text in enumerate(samples):
-            own: set[int] = set()
+            own = [np.zeros(0, np.int32)]
             for word in set(text.split()):
-                if word not in memory:
-                    memory[word] = [number.setdefault(m, len(number)) for m in word_marks(word)]
-                own.update(memory[word])
-            rows.append(np.full(len(own), row, np.int32))
-            marks.append(np.fromiter(own, np.int32, len(own)))
+                found = memory.get(word)
+                if found is None:
+                    found = np.array([number.setdefault(m, len(number)) for m in word_marks(word)],
+                                     np.int32)
+                    if hash(word) in once:
+                        memory[word] = found
+                    once.add(hash(word))
+                own.append(found)
+            marks.append(np.unique(np.concatenate(own)))
+            rows.append(np.full(len(marks[-1]), row, np.int32))
         return cls(np.concatenate([np.zeros(0, np.int32), *rows]),
                    np.concatenate([np.zeros(0, np.int32), *marks]), list(number))
 
