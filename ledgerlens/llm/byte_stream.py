@@ -97,10 +97,12 @@ class KeyTable:
     def __init__(self, keys: np.ndarray, values: np.ndarray):
         self.shift = np.uint64(64 - max(4, int(len(keys)).bit_length()))
         slots = self._slots(keys)
-        order = np.argsort(slots, kind="stable")
-        self.keys, self.values = np.append(keys[order], 0), np.append(values[order], 0)
-        counts = np.bincount(slots, minlength=1 << int(64 - self.shift))
-        self.starts = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+        self.starts = np.zeros((1 << int(64 - self.shift)) + 1, np.int32)
+        np.cumsum(np.bincount(slots, minlength=len(self.starts) - 1), out=self.starts[1:])
+        order = np.argsort(slots.astype(np.uint32)).astype(np.int32)
+        del slots
+        self.keys = np.append(keys[order], 0)
+        self.values = np.append(values[order], values.dtype.type(0))
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         mixed = keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)

@@ -14,7 +14,6 @@ whole texts where they lie.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -160,10 +159,10 @@ def _code_lengths(pairs: DataFrame) -> DataFrame:
                 mixed = part * estimate + (1 - part) * np.nan_to_num(chance)
                 chance = np.where(n0 + n1 > 0, mixed, np.nan)
             value = np.log10(np.where(np.isnan(chance), 0.5, chance)).sum(axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(value)],
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(value, pa.float32())],
                                              names=["key", "value"])
 
-    return pairs.where("key >= 0").mapInArrow(finish, "key long, value double")
+    return pairs.where("key >= 0").mapInArrow(finish, "key long, value float")
 
 
 def count_corpus(docs: DataFrame) -> DataFrame:
@@ -210,12 +209,28 @@ def _counted(found: dict[int, list]) -> Iterator[pa.RecordBatch]:
             names=["kind", "key", "count"])
 
 
-@lru_cache(maxsize=2)
 def _part(folder: str, kind: int, part: int) -> KeyTable:
-    """One part of a table, read from the shared folder; a worker holds at most two."""
+    """One part of a table, read from the shared folder.
+
+    A worker holds one part of each kind, and lets go of what it holds before it reads another.
+    """
+    held = _HELD.get(kind)
+    if held and held[0] == (folder, part):
+        return held[1]
+    for other in [other for other, ((of, _), _) in _HELD.items() if other == kind or of != folder]:
+        del _HELD[other]
+    del held
+    _HELD[kind] = (folder, part), (table := _read_part(folder, kind, part))
+    return table
+
+
+_HELD: dict[int, tuple[tuple[str, int], KeyTable]] = {}
+
+
+def _read_part(folder: str, kind: int, part: int) -> KeyTable:
     store, path = fs.FileSystem.from_uri(f"{folder}/kind={kind}/part={part}")
     if store.get_file_info(path).type == fs.FileType.NotFound:
-        return KeyTable(np.zeros(0, np.int64), np.zeros(0))
+        return KeyTable(np.zeros(0, np.int64), np.zeros(0, np.float32))
     table = ds.dataset(path, filesystem=store, format="parquet").to_table(["key", "value"])
     return KeyTable(table["key"].to_numpy(), table["value"].to_numpy())
 
@@ -248,7 +263,7 @@ def score_documents(docs: DataFrame, folder: str) -> DataFrame:
     pairs = reliable_checkpoint(_weigh_pairs(counted.where(F.col("kind") == CONTEXTS),
                                             1 + n_runs // RUNS_PER_GROUP))
     for kind, table in ((CONTEXTS, _code_lengths(pairs)),
-                        (WORDS, words.select("key", F.col("count").cast("double").alias("value")))):
+                        (WORDS, words.select("key", F.col("count").cast("float").alias("value")))):
         (table.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(parts[kind])).cast("int"))
          .repartition("part").write.partitionBy("part").parquet(f"{folder}/kind={kind}"))
 
