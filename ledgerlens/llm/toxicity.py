@@ -178,7 +178,7 @@ class ToxicityChain:
             rows = []
             for text in batch:
                 words = set(text.split())
-                if len(seen) > 1_000_000:
+                if len(seen) > 300_000:
                     seen.clear()
                 for word in words - seen:
                     if found := word_marks(word) & known:

@@ -28,7 +28,7 @@ class WordIds(dict):
     memory is cleared once it holds ``most_words``, which bounds it without changing any result.
     """
 
-    def __init__(self, path: str, most_words: int = 1_000_000):
+    def __init__(self, path: str, most_words: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
