@@ -94,7 +94,7 @@ class RollingWriter:
             self.temporary = f"{self.folder}/_{self.name}-{uuid.uuid4().hex}"
             self.stream, self.records, self.bytes = self.store.open_output_stream(
                 self.temporary, compression=None), 0, 0
-        member = gzip.compress(record, mtime=0)
+        member = gzip.compress(record, 6, mtime=0)
         self.stream.write(member)
         self.records, self.bytes = self.records + 1, self.bytes + len(member)
         if self.bytes >= self.roll_bytes:
