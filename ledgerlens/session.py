@@ -58,8 +58,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def build_session(app: str = "ledgerlens", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """A session configured for these jobs: UTC, adaptive execution, skew-join handling."""
+                  shuffle_partitions: int | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """A session configured for these jobs: UTC, adaptive execution, skew-join handling.
+
+    ``checkpoint_dir`` names the shared folder for streaming state and written tables.
+    """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
@@ -69,6 +73,8 @@ def build_session(app: str = "ledgerlens", master: str | None = None,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.ui.enabled", "false"))
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if os.environ.get("SPARK_DRIVER_MEMORY"):
