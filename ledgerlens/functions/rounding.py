@@ -30,13 +30,23 @@ def exact_percent(numerator: Column, denominator: Column, digits: int,
                   precision: int = 38) -> Column:
     """``numerator / denominator * 100``, exact, rounded half away from zero to ``digits``.
 
-    Both operands are narrowed to 18 integer digits before the division, which leaves Spark 16
-    fractional digits for the quotient instead of the 6 it keeps for two ``decimal(28,2)`` sums,
-    so the one rounding that matters is the final one. Null when the denominator is 0 or null.
+    Both operands are money sums. They are taken as whole cents, divided without a remainder, and
+    rounded by comparing twice the remainder with the divisor, so no fractional digits are lost
+    however large the sums are. Null when the denominator is 0 or null.
     """
-    num = (numerator.try_cast("decimal(20,2)") * F.lit(100)).try_cast("decimal(22,2)")
-    den = denominator.try_cast("decimal(20,2)")
-    return F.round(F.try_divide(num, den), digits).try_cast(f"decimal({precision},{digits})")
+    def cents(x: Column, power: int) -> Column:
+        return (F.abs(x).try_cast("decimal(28,2)") * F.lit(10 ** power).cast("decimal(9,0)")
+                ).try_cast("decimal(38,0)")
+
+    den = F.nullif(cents(denominator, 2), F.lit(0).cast("decimal(38,0)"))
+    num = cents(numerator, 4 + digits)
+    rest = num % den
+    whole = F.try_divide(num - rest, den).cast("decimal(32,0)") + F.when(
+        rest * 2 >= den, F.lit(1)).otherwise(F.lit(0))
+    sign = F.when(F.signum(numerator) * F.signum(denominator) < 0, F.lit(-1)).otherwise(F.lit(1))
+    scaled = (whole * sign).cast("decimal(32,0)") * F.lit(f"0.{'1'.zfill(digits)}").cast(
+        f"decimal({digits + 1},{digits})")
+    return scaled.try_cast(f"decimal({precision},{digits})")
 
 
 def safe_money_sum(x: Column, precision: int = 28) -> Column:

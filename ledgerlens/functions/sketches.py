@@ -15,6 +15,9 @@ def approx_distinct(col: str | Column, lg_k: int = DISTINCT_LG_K) -> Column:
     The DataSketches HLL sketch starts as a short list of hashes and only grows to its full
     ``2^lg_k`` buckets when a group holds many values, so a grouping with many small groups stays
     cheap, while large groups keep the full accuracy. Sketches merge map-side and in streaming
-    state like any other aggregate buffer.
+    state like any other aggregate buffer. The sketch skips empty strings, so values are sketched
+    with a letter in front.
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+    value = F.col(col) if isinstance(col, str) else col
+    marked = F.concat(F.lit("v"), value.cast("string"))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(marked, lg_k)).cast("double")
