@@ -7,19 +7,23 @@ dead-letter output and the monitoring counts all apply the same rules.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.rounding import safe_money_sum
-from ledgerlens.functions.timestamps import window_floor
+from ledgerlens.functions.timestamps import utc_date, window_floor
 from ledgerlens.operators.windows import fraud_windows
-from ledgerlens.schemas import FRAUD_WINDOWS
+from ledgerlens.schemas import FRAUD_WINDOWS, MESSAGE_REJECTS, TRANSACTIONS
 from ledgerlens.session import ensure_utc, reliable_checkpoint, run_folder
 from ledgerlens.sources.messages import (
     REJECT_REASONS, accepted_rows, accepted_transactions, dead_letters, decode_messages,
     encode_messages, rows_where,
 )
-from ledgerlens.sources.sinks import append_to_table, create_empty_table
+from ledgerlens.sources.sinks import (
+    append_to_table, create_empty_table, read_landed, require_table,
+)
 from ledgerlens.sources.tables import read_table
 
 ACCEPTED = "accepted"
@@ -143,8 +147,21 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def transaction_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse the captured messages into typed transaction rows (the accepted ones)."""
-    return accepted_transactions(_messages(spark, tables_dir))
+    """Land the captured messages as typed transaction rows and return the table.
+
+    Both tables are created empty first, standing for the warehouse's; the rejected messages lie in
+    the dead-letter table beside the transactions.
+    """
+    return read_landed(spark, _land(spark, tables_dir, "transaction_ingest"), TRANSACTIONS)
+
+
+def _land(spark: SparkSession, tables_dir: str, job: str) -> str:
+    """Lands all captured messages in new tables; returns the path of the transactions."""
+    folder = run_folder(spark, job)
+    path = create_empty_table(spark, f"{folder}/transactions_raw", TRANSACTIONS)
+    letters = create_empty_table(spark, f"{folder}/dead_letters", MESSAGE_REJECTS)
+    land_messages(_messages(spark, tables_dir), path, letters)
+    return path
 
 
 def transaction_dead_letters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,8 +192,15 @@ def transaction_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def land_messages(decoded: DataFrame, transactions_path: str, dead_letter_path: str) -> None:
-    """Append accepted rows to the transactions table and rejects to the dead-letter table."""
-    append_to_table(accepted_transactions(decoded), transactions_path)
+    """Append accepted rows to the transactions table and rejects to the dead-letter table.
+
+    The decoded messages are checkpointed, so both outputs come from one decode. Accepted rows land
+    in a folder per UTC event date inside the table; ``read_landed`` reads them with older files.
+    """
+    require_table(decoded.sparkSession, transactions_path)
+    decoded = reliable_checkpoint(decoded)
+    (accepted_transactions(decoded).withColumn("event_date", utc_date(F.col("timestamp")))
+     .write.partitionBy("event_date").parquet(f"{transactions_path}/batch-{uuid.uuid4().hex}"))
     append_to_table(dead_letters(decoded), dead_letter_path)
 
 
@@ -184,10 +208,11 @@ def fraud_windows_from_messages_job(spark: SparkSession, tables_dir: str) -> Dat
     """The end-to-end fraud job on raw messages: parse, stamp event time, summarise, append.
 
     The fraud window table is created empty first, standing for the existing warehouse table,
-    and the windows are appended to it.
+    and the windows are appended to it. Messages that can't be read go to a dead-letter table.
     """
     table = create_empty_table(spark, run_folder(spark, "fraud_windows_from_messages") + "/fw",
                                FRAUD_WINDOWS)
-    windows = fraud_windows(accepted_transactions(_messages(spark, tables_dir)))
+    landed = _land(spark, tables_dir, "fraud_windows_from_messages")
+    windows = fraud_windows(read_landed(spark, landed, TRANSACTIONS))
     append_to_table(windows, table)
     return spark.read.schema(FRAUD_WINDOWS).parquet(table)

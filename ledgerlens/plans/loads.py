@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.rounding import safe_money_sum
 from ledgerlens.schemas import SETTLEMENT_COLUMNS, SETTLEMENTS
-from ledgerlens.session import ensure_utc, run_folder
+from ledgerlens.session import ensure_utc, reliable_checkpoint, run_folder
 from ledgerlens.sources.settlement_files import (
     accepted_settlements, parse_settlement_lines, rejected_lines,
 )
+from ledgerlens.sources.sinks import read_landed
 from ledgerlens.sources.tables import read_table
 
 REASONS = ("header", "short_row", "bad_date")
@@ -86,10 +87,15 @@ def export_settlements_csv(s: DataFrame, folder: str, staging: str) -> str:
     """
     settlement_csv_body(s).write.mode("errorifexists").parquet(staging)
     spark = s.sparkSession
-    header = spark.range(1, numPartitions=1).select(F.lit(CSV_HEADER).alias("line"))
-    # A union lists the header's partition first and coalesce keeps partition order.
-    (header.unionByName(spark.read.parquet(staging)).coalesce(1)
-           .write.mode("errorifexists").text(folder))
+    lines = spark.read.parquet(staging)
+    if lines.isEmpty():
+        out = spark.range(1, numPartitions=1).select(F.lit(CSV_HEADER).alias("line"))
+    else:  # the writing task itself puts the header before the first line that it writes
+        first = F.monotonically_increasing_id() == 0
+        out = lines.coalesce(1).select(
+            F.when(first, F.concat(F.lit(CSV_HEADER + "\n"), "line")).otherwise(F.col("line"))
+            .alias("line"))
+    out.write.mode("errorifexists").text(folder)
     return folder
 
 
@@ -119,8 +125,22 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "settlement_lines")
 
 
+def load_settlements(lines: DataFrame, table: str, rejects: str) -> None:
+    """Append accepted lines to the settlement table, by settlement date, and write the rejects.
+
+    The parsed lines are checkpointed, so both outputs come from one parse.
+    """
+    parsed = reliable_checkpoint(parse_settlement_lines(lines))
+    (accepted_settlements(parsed).withColumn("load_date", F.col("settlement_date"))
+     .write.mode("append").partitionBy("load_date").parquet(table))
+    rejected_lines(parsed).write.mode("append").parquet(rejects)
+
+
 def settlement_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return accepted_settlements(parse_settlement_lines(_lines(spark, tables_dir)))
+    """Load the settlement lines into a table and return it; the rejects lie beside it."""
+    folder = run_folder(spark, "settlement_load")
+    load_settlements(_lines(spark, tables_dir), f"{folder}/settlements", f"{folder}/rejects")
+    return read_landed(spark, f"{folder}/settlements", SETTLEMENTS)
 
 
 def settlement_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:

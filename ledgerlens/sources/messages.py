@@ -49,6 +49,9 @@ def _t(key: str) -> str:
 def decode_messages(messages: DataFrame, payload: str = "data") -> DataFrame:
     """Add the ten transaction columns and ``reject_reason`` (null when accepted) to each message.
 
+    Of a key that an object repeats, the last value counts; Spark's parser accepts such objects only
+    under a session setting, which is turned on here.
+
     The exact-one-object rule is checked by parsing the text twice, wrapped as ``[text]`` and as
     ``{"k": text}``: Spark's parser ignores text after a complete value, but no trailing text can
     leave both wrappers valid with a single element.
@@ -58,6 +61,7 @@ def decode_messages(messages: DataFrame, payload: str = "data") -> DataFrame:
     and decide the reason. Each stage's outputs are used more than once by the next, so Catalyst
     keeps the stages apart and every parse and lookup runs once per message.
     """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     raw = F.col(payload)
     text = raw.cast("string")
     fields = (*TEXT_FIELDS, "amount", "is_flagged", "timestamp")

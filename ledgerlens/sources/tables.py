@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.schemas import TABLE_SCHEMAS
 
 
+# By default a file stream skips files much older than the newest one; a hundred years is no limit.
+ANY_AGE = "36500d"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -21,9 +25,9 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     """Streaming read of one table, file by file, with its declared schema.
 
     The path is given as a glob so that a table stored as a single file or as a folder of part
-    files both work as a file stream source.
+    files both work as a file stream source. Files are taken whatever their modification time.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(table_path(tables_dir, name) + "*")

@@ -1,9 +1,9 @@
 """Fraud windows computed continuously from the transaction stream.
 
 The stream carries a watermark of the greatest event time seen minus a delay (one minute by
-default). The two-level window aggregation runs in append mode, so each window is written once,
-when the watermark passes its end, and never revised; a row for a window that is already closed is
-dropped and counted in the query's ``numRowsDroppedByWatermark`` metric.
+default). The state holds each open window's tallies; when the watermark passes a window's end they
+are emitted together, once, and summarised in that micro-batch. A transaction read after its window
+was closed is dropped; a second query keeps those transactions, so they can be counted.
 """
 
 from __future__ import annotations
@@ -13,54 +13,65 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.operators.windows import (
-    DEFAULT_DURATION, DEFAULT_THRESHOLD, HIGH_RISK, fraud_windows,
+    DEFAULT_DURATION, DEFAULT_THRESHOLD, HIGH_RISK, summarise_windows, window_tallies,
 )
 from ledgerlens.schemas import FRAUD_WINDOWS
 from ledgerlens.session import ensure_utc, run_folder
-from ledgerlens.sources.sinks import create_empty_table, require_table
+from ledgerlens.sources.sinks import create_empty_table, read_landed, start_batch_writer
 from ledgerlens.sources.tables import stream_table
 
 DEFAULT_DELAY = "1 minute"
 
 
-def windowed_fraud_stream(tx_stream: DataFrame, delay: str = DEFAULT_DELAY,
-                          duration: str = DEFAULT_DURATION,
-                          threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """The fraud window summary of a transaction stream, under an event-time watermark."""
-    return fraud_windows(tx_stream.withWatermark("timestamp", delay), duration, threshold)
-
-
 def start_fraud_windows_stream(tx_stream: DataFrame, table_path: str, checkpoint: str,
                                delay: str = DEFAULT_DELAY, available_now: bool = True,
-                               high_risk_only: bool = False) -> StreamingQuery:
+                               high_risk_only: bool = False, duration: str = DEFAULT_DURATION,
+                               threshold: float = DEFAULT_THRESHOLD) -> StreamingQuery:
     """Append closed windows to the existing fraud window table at ``table_path``.
 
-    The table is never created here; the file sink plus ``checkpoint`` make the output exactly
-    once across restarts.
+    The table is never created here. Restarts with the same ``checkpoint`` neither lose nor repeat a
+    window.
     """
-    require_table(tx_stream.sparkSession, table_path)
-    windows = windowed_fraud_stream(tx_stream, delay)
-    if high_risk_only:
-        windows = windows.where(F.col("risk_level") == HIGH_RISK)
-    writer = (windows.writeStream.format("parquet").outputMode("append")
-                     .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start(table_path)
+    def summarise(tallies: DataFrame) -> DataFrame:
+        windows = summarise_windows(tallies, duration, threshold)
+        return windows.where(F.col("risk_level") == HIGH_RISK) if high_risk_only else windows
+
+    tallies = window_tallies(tx_stream.withWatermark("timestamp", delay), duration)
+    return start_batch_writer(tallies, table_path, checkpoint, available_now, summarise)
 
 
-def late_rows_dropped(query: StreamingQuery) -> int:
-    """Transactions dropped as late so far, from the query's progress reports.
+def start_late_rows_stream(tx_stream: DataFrame, output: str, checkpoint: str,
+                           delay: str = DEFAULT_DELAY, duration: str = DEFAULT_DURATION,
+                           available_now: bool = True) -> StreamingQuery:
+    """Keep the transactions that the window stream drops as late, each with its window.
 
-    The first aggregation sees two tally rows per transaction, so its dropped-row metric is
-    halved to count transactions.
+    Every micro-batch writes its late rows and its greatest timestamp under its own number, and reads
+    the greatest timestamps of the batches before it. Give both streams the same source options, so
+    that they read the same files in each micro-batch.
     """
-    dropped = 0
-    for progress in query.recentProgress:
-        operators = progress.get("stateOperators") or []
-        if operators:
-            dropped += min(op.get("numRowsDroppedByWatermark", 0) for op in operators[:1]) // 2
-    return dropped
+    spark = tx_stream.sparkSession
+
+    def keep_late(batch: DataFrame, batch_id: int) -> None:
+        batch.agg(F.max("timestamp").alias("greatest")).write.mode("overwrite").parquet(
+            f"{output}/greatest/batch={batch_id}")
+        before = (spark.read.parquet(f"{output}/greatest").where(F.col("batch") < batch_id)
+                  .agg(F.max("greatest")).first()[0]) if batch_id else None
+        closed = F.lit(before).cast("timestamp") - F.expr(f"INTERVAL {delay}")
+        late = batch.withColumn("window", F.window("timestamp", duration)).where(
+            F.col("window.end") <= closed)
+        late.select("*", F.col("window.start").alias("window_start"),
+                    F.col("window.end").alias("window_end")).drop("window").write.mode(
+                        "overwrite").parquet(f"{output}/late/batch={batch_id}")
+
+    writer = tx_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(keep_late)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def late_rows(spark: SparkSession, output: str) -> DataFrame:
+    """The dropped transactions so far; their number is the count of late rows."""
+    return spark.read.parquet(f"{output}/late").drop("batch")
 
 
 def _run(spark: SparkSession, tables_dir: str, job: str, high_risk_only: bool) -> DataFrame:
@@ -69,8 +80,11 @@ def _run(spark: SparkSession, tables_dir: str, job: str, high_risk_only: bool) -
     table = create_empty_table(spark, folder + "/table", FRAUD_WINDOWS)
     query = start_fraud_windows_stream(stream_table(spark, tables_dir, "transactions_raw"), table,
                                        folder + "/checkpoint", high_risk_only=high_risk_only)
+    late = start_late_rows_stream(stream_table(spark, tables_dir, "transactions_raw"),
+                                  folder + "/late", folder + "/late_checkpoint")
     query.awaitTermination()
-    return spark.read.schema(FRAUD_WINDOWS).parquet(table)
+    late.awaitTermination()
+    return read_landed(spark, table, FRAUD_WINDOWS)
 
 
 def fraud_windows_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:

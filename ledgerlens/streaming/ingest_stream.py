@@ -1,19 +1,22 @@
 """Continuous transaction ingest: accepted rows and dead letters from the message stream.
 
 Each row is judged on its own, with no watermark, so late messages are kept. The two outputs are
-two streaming queries over the same source, each with its own checkpoint and file sink, so each
-output is exactly once on its own and a restart of either resumes where it stopped.
+two streaming queries over the same source, each with its own checkpoint, so each output is
+exactly once on its own and a restart of either resumes where it stopped. Accepted rows land in a
+folder per UTC event date.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlens.functions.timestamps import utc_date
 from ledgerlens.schemas import MESSAGE_REJECTS, TRANSACTIONS
 from ledgerlens.session import ensure_utc, run_folder
 from ledgerlens.sources.messages import accepted_transactions, dead_letters, decode_messages
-from ledgerlens.sources.sinks import create_empty_table, require_table
+from ledgerlens.sources.sinks import create_empty_table, read_landed, start_batch_writer
 from ledgerlens.sources.tables import stream_table
 
 
@@ -21,19 +24,12 @@ def start_ingest_streams(messages: DataFrame, transactions_path: str, dead_lette
                          checkpoint_root: str, available_now: bool = True
                          ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the accepted-row and dead-letter queries; both target tables must exist."""
-    spark = messages.sparkSession
-    require_table(spark, transactions_path)
-    require_table(spark, dead_letter_path)
     decoded = decode_messages(messages)
-    queries = []
-    for frame, path, name in ((accepted_transactions(decoded), transactions_path, "accepted"),
-                              (dead_letters(decoded), dead_letter_path, "dead_letters")):
-        writer = (frame.writeStream.format("parquet").outputMode("append")
-                       .option("checkpointLocation", f"{checkpoint_root}/{name}"))
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        queries.append(writer.start(path))
-    return queries[0], queries[1]
+    accepted = accepted_transactions(decoded).withColumn("event_date", utc_date(F.col("timestamp")))
+    return (start_batch_writer(accepted, transactions_path, f"{checkpoint_root}/accepted",
+                               available_now, partition_by=("event_date",)),
+            start_batch_writer(dead_letters(decoded), dead_letter_path,
+                               f"{checkpoint_root}/dead_letters", available_now))
 
 
 def run_ingest(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None
@@ -52,4 +48,4 @@ def run_ingest(spark: SparkSession, tables_dir: str, max_files_per_trigger: int
 def transaction_ingest_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the streaming ingest over the captured messages and return the landed rows."""
     tx_path, _ = run_ingest(spark, tables_dir)
-    return spark.read.schema(TRANSACTIONS).parquet(tx_path)
+    return read_landed(spark, tx_path, TRANSACTIONS)

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens.sources.settlement_files import (
     accepted_settlements, parse_settlement_lines, rejected_lines, restore_byte_order_marks,
 )
+from ledgerlens.sources.tables import ANY_AGE
 
 
 def number_lines(batch: DataFrame) -> DataFrame:
@@ -42,7 +43,8 @@ def number_lines(batch: DataFrame) -> DataFrame:
 def landing_stream(spark: SparkSession, landing: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw settlement files as a stream of ``(file_name, _path, _block, line)`` rows."""
-    reader = spark.readStream.format("text").option("lineSep", "\n")
+    reader = spark.readStream.format("text").option("lineSep", "\n").option(
+        "maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(landing).select(

@@ -9,7 +9,7 @@ import pytest
 from ledgerlens.plans import ingest as ig
 from ledgerlens.plans import transactions as tr
 from ledgerlens.schemas import FRAUD_WINDOWS, MESSAGE_REJECTS, TABLE_SCHEMAS, TRANSACTIONS
-from ledgerlens.sources.sinks import create_empty_table
+from ledgerlens.sources.sinks import create_empty_table, read_landed
 from ledgerlens.sources.tables import read_table
 from ledgerlens.streaming import fraud_stream as fs
 from ledgerlens.streaming import ingest_stream as ist
@@ -108,9 +108,9 @@ def test_ingest_stream_survives_restart(spark, request, tmp_path, folder):
                   .option("maxFilesPerTrigger", 1).parquet(source))
         for q in ist.start_ingest_streams(stream, tx_path, dl_path, str(tmp_path / "ck")):
             q.awaitTermination()
-    landed = spark.read.schema(TRANSACTIONS).parquet(tx_path)
+    landed = read_landed(spark, tx_path, TRANSACTIONS)
     assert RowCounter(rows_of(landed)) == RowCounter(rows_of(ig.transaction_ingest_job(spark, tables)))
-    letters = spark.read.schema(MESSAGE_REJECTS).parquet(dl_path)
+    letters = read_landed(spark, dl_path, MESSAGE_REJECTS)
     assert (RowCounter(rows_of(letters))
             == RowCounter(rows_of(ig.transaction_dead_letters_job(spark, tables))))
 
@@ -151,7 +151,7 @@ def test_fraud_windows_stream_restart_changes_nothing(spark, request, tmp_path,
                       .option("maxFilesPerTrigger", 1).parquet(src))
             fs.start_fraud_windows_stream(stream, table,
                                           str(tmp_path / f"{name}_ck")).awaitTermination()
-        return rows_of(spark.read.schema(FRAUD_WINDOWS).parquet(table))
+        return rows_of(read_landed(spark, table, FRAUD_WINDOWS))
 
     restarted = run([staged[:2], staged[2:]], "restarted")
     straight = run([staged], "straight")
