@@ -1,7 +1,6 @@
 """Cross-table audit: one row per check over transactions, settlements and fraud windows.
 
-The checks fall in five areas: row counts (the stored windows account for every timestamped
-transaction), settlement data quality, normalisation (statuses and names as the loader leaves
+The checks fall in five areas: row counts (each stored window counts the transactions in it), settlement data quality, normalisation (statuses and names as the loader leaves
 them), fraud logic (window counts, rate and risk level, and the producer's amount rule), and the
 three-way report (windows whose settlement figures the fan-out report multiplies).
 
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.text import js_trim
 from ledgerlens.functions.timestamps import utc_date
 from ledgerlens.operators.ranges import closed_range_counts
+from ledgerlens.operators.windows import DEFAULT_DURATION
 from ledgerlens.plans.fraud import REPORT_KEYS, fraud_window_consistency
 from ledgerlens.plans.settlements import settlement_quality
 from ledgerlens.plans.sqltext import binary_round_sql, trim_sql
@@ -40,13 +40,14 @@ def _with_area(checks: DataFrame, area: str) -> DataFrame:
 
 def payment_audit(tx: DataFrame, s: DataFrame, fw: DataFrame) -> DataFrame:
     """``area, check_name, violations, passed`` for every check, sorted by area and name."""
-    timestamped = tx.select(F.col("timestamp").isNotNull().cast("long").alias("n"),
-                            F.lit(0).cast("long").alias("w"))
-    stored = fw.select(F.lit(0).cast("long").alias("n"), F.col("total_transactions").alias("w"))
+    counted = tx.where(F.col("timestamp").isNotNull()).groupBy(
+        F.window("timestamp", DEFAULT_DURATION)["start"].alias("window_start")).agg(
+        F.count("*").alias("n"))
+    stored = fw.groupBy("window_start").agg(F.sum("total_transactions").alias("w"))
+    wrong = F.coalesce("w", F.lit(0)) != F.coalesce("n", F.lit(0))
     row_counts = _checks(
-        timestamped.unionByName(stored).agg(
-            F.abs(F.coalesce(F.sum("w"), F.lit(0)) - F.coalesce(F.sum("n"), F.lit(0)))
-            .alias("window_totals_cover_transactions")),
+        counted.join(stored, "window_start", "full").agg(
+            F.count_if(wrong).alias("window_totals_cover_transactions")),
         "row_counts", ["window_totals_cover_transactions"])
 
     quality = _with_area(settlement_quality(s), "data_quality")
@@ -87,8 +88,10 @@ def payment_audit(tx: DataFrame, s: DataFrame, fw: DataFrame) -> DataFrame:
 
 PAYMENT_AUDIT_SQL = f"""
 WITH rc AS (
-  SELECT ABS(COALESCE((SELECT SUM(total_transactions) FROM fraud_windows), 0)
-             - (SELECT COUNT("timestamp") FROM transactions_raw)) AS v),
+  SELECT COUNT(*) FILTER (WHERE COALESCE(w, 0) <> COALESCE(n, 0)) AS v
+  FROM (SELECT epoch_us(window_start) AS start_us, SUM(total_transactions) AS w FROM fraud_windows GROUP BY ALL)
+  FULL JOIN (SELECT epoch_us("timestamp") // 300000000 * 300000000 AS start_us, COUNT(*) AS n
+             FROM transactions_raw WHERE "timestamp" IS NOT NULL GROUP BY ALL) USING (start_us)),
 q AS (
   SELECT
     COUNT(*) FILTER (WHERE settlement_id IS NULL OR transaction_id IS NULL
