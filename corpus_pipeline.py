@@ -37,7 +37,8 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return pack_documents(docs)
+    # Workers keep this memory while later runs need theirs for other stages, so it is held small.
+    return pack_documents(docs, most_words=150_000)
 
 
 STAGES = [

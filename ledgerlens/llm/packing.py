@@ -27,6 +27,7 @@ END_ID = 2
 TIERS = (512, 1024, 2048, 4096)
 STEP_TOKENS = 65_536
 POOL_TOKENS = 2_000_000
+MOST_WORDS = 600_000
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
           "sequence_tokens long, step_id long, ids binary")
 
@@ -107,7 +108,8 @@ class TierPacker:
 
 
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, end_id: int = END_ID,
-                   tiers: tuple[int, ...] = TIERS, step_tokens: int = STEP_TOKENS) -> DataFrame:
+                   tiers: tuple[int, ...] = TIERS, step_tokens: int = STEP_TOKENS,
+                   most_words: int = MOST_WORDS) -> DataFrame:
     """The pieces of token sequences that hold every document of ``docs``.
 
     Columns: ``doc_id``; ``start``, the document's tokens before the piece; ``length``;
@@ -120,6 +122,8 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, end_id: int =
     empty text is that id alone. Columns besides ``doc_id`` and ``text`` are ignored, and repeated
     rows are packed again. An empty table gives no rows.
 
+    A worker remembers the ids of ``most_words`` words from task to task, in about 300 bytes each.
+
     Each task packs its own rows from a pool of bounded size, so nothing is shuffled and a lost task
     gives the same sequences when it runs again.
     """
@@ -127,7 +131,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, end_id: int =
     end = end_id.to_bytes(4, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_ids(path)
+        words = word_ids(path, most_words)
         packer = TierPacker(TaskContext.get().partitionId(), tiers, step_tokens)
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts(batch, "text")):

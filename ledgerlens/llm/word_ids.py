@@ -28,7 +28,7 @@ class WordIds(dict):
     memory is cleared once it holds ``most_words``, which bounds it without changing any result.
     """
 
-    def __init__(self, path: str, most_words: int = 600_000):
+    def __init__(self, path: str, most_words: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -68,6 +68,6 @@ class WordIds(dict):
 
 
 @cache
-def word_ids(path: str) -> WordIds:
+def word_ids(path: str, most_words: int) -> WordIds:
     """One memory for each worker process, kept from task to task."""
-    return WordIds(path)
+    return WordIds(path, most_words)
