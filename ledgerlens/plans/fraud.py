@@ -201,14 +201,19 @@ def fraud_window_gaps(fw: DataFrame, window_seconds: int = WINDOW_SECONDS) -> Da
     """Window starts on the epoch-aligned grid between the first and last stored window that no
     stored row covers.
 
-    The grid is generated from the two bounds; its size follows the time span covered, not the
-    number of rows, and its rows are matched to the stored starts with an anti-join.
+    The grid is generated from the two bounds, first in stretches of a thousand windows, which are
+    dealt out and then filled in parallel. Its rows are matched to the stored starts with an anti-join.
     """
     width_us = window_seconds * 1_000_000
     start_us = F.unix_micros("window_start")
     floor_us = start_us - F.pmod(start_us, F.lit(width_us))
     bounds = fw.agg(F.min(floor_us).alias("lo"), F.max(floor_us).alias("hi"))
-    grid = bounds.select(F.explode(F.sequence("lo", "hi", F.lit(width_us))).alias("us"))
+    stretch_us = 1000 * width_us
+    stretches = bounds.select(
+        "hi", F.explode(F.sequence("lo", "hi", F.lit(stretch_us))).alias("from_us"))
+    to_us = F.least("hi", F.col("from_us") + F.lit(stretch_us - width_us))
+    grid = stretches.repartition("from_us").select(
+        F.explode(F.sequence("from_us", to_us, F.lit(width_us))).alias("us"))
     covered = fw.select(start_us.alias("us")).distinct()
     gaps = grid.join(covered, "us", "left_anti")
     return gaps.select(F.timestamp_micros("us").alias("window_start"),

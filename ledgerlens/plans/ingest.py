@@ -92,37 +92,49 @@ def _earlier_maxima(per_us: DataFrame) -> DataFrame:
                   .select("pub_us", F.greatest("carry_u", "carry_s", "carry_h").alias("before")))
 
 
+def behind_watermark(accepted: DataFrame, delay_seconds: int, window_seconds: int,
+                     earlier: DataFrame | None = None) -> DataFrame:
+    """The accepted messages whose window the watermark had closed, with both as new columns.
+
+    A message's watermark is the greatest event time among accepted messages published strictly
+    earlier, minus the delay. ``accepted`` holds publish and event time as microseconds in ``pub_us``
+    and ``ev_us``. ``earlier`` may add greatest event times ``m`` per ``pub_us`` from before.
+    """
+    marks = accepted.groupBy("pub_us").agg(F.max("ev_us").alias("m"))
+    if earlier is not None:
+        marks = marks.unionByName(earlier).groupBy("pub_us").agg(F.max("m").alias("m"))
+    width = window_seconds * 1_000_000
+    start = F.col("ev_us") - F.pmod(F.col("ev_us"), F.lit(width))
+    watermark = F.col("before") - F.lit(delay_seconds * 1_000_000)
+    return (accepted.join(_earlier_maxima(marks), "pub_us")
+                    .where(watermark.isNotNull() & (start + F.lit(width) <= watermark))
+                    .withColumns({"window_start": F.timestamp_micros(start),
+                                  "watermark": F.timestamp_micros(watermark)}))
+
+
 def late_messages(decoded: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
                   window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Accepted messages whose five-minute window the stream's watermark had already closed.
 
-    A message's watermark is the greatest event time among accepted messages published strictly
-    earlier, minus the delay. Messages are first reduced to one row per distinct publish
-    microsecond, the running maximum is taken over those rows in levels, and the watermarks are
-    joined back to the messages on the publish microsecond. The accepted rows are used twice, so
-    their five narrow columns are checkpointed once rather than decoding the messages twice.
+    Messages are first reduced to one row per distinct publish microsecond, the running maximum is
+    taken over those rows in levels, and the watermarks are joined back to the messages on the
+    publish microsecond. The accepted rows are used twice, so their five narrow columns are
+    checkpointed once rather than decoding the messages twice.
     """
     ok = reliable_checkpoint(
         accepted_rows(decoded, "message_id", "publish_time", "timestamp")
         .select("message_id", "publish_time", F.col("timestamp").alias("event_time"),
                 F.unix_micros("publish_time").alias("pub_us"),
                 F.unix_micros("timestamp").alias("ev_us")))
-    marks = _earlier_maxima(ok.groupBy("pub_us").agg(F.max("ev_us").alias("m")))
-    width = window_seconds * 1_000_000
-    start = F.col("ev_us") - F.pmod(F.col("ev_us"), F.lit(width))
-    watermark = F.col("before") - F.lit(delay_seconds * 1_000_000)
-    return (ok.join(marks, "pub_us")
-              .withColumn("wm", watermark).withColumn("ws", start)
-              .where(F.col("wm").isNotNull() & (F.col("ws") + F.lit(width) <= F.col("wm")))
-              .select("message_id", "publish_time", "event_time",
-                      F.timestamp_micros("ws").alias("window_start"),
-                      F.timestamp_micros("wm").alias("watermark")))
+    return behind_watermark(ok, delay_seconds, window_seconds).select(
+        "message_id", "publish_time", "event_time", "window_start", "watermark")
 
 
 def transaction_totals(tx: DataFrame, decoded: DataFrame) -> DataFrame:
     """Headline totals of the landed stream plus the dead-letter count of the message feed.
 
-    Both inputs are stacked into one aggregation, so the single output row needs no join.
+    Both inputs are stacked into one aggregation, so the single output row needs no join. Totals per
+    merchant and card network come first; distinct names are then counted over that small result.
     """
     none_s = F.lit(None).cast("string")
     stream = tx.select(F.lit(1).alias("row"), "amount",
@@ -132,10 +144,13 @@ def transaction_totals(tx: DataFrame, decoded: DataFrame) -> DataFrame:
         F.lit(0).alias("row"), F.lit(None).cast("decimal(18,2)").alias("amount"),
         F.lit(False).alias("flag"), none_s.alias("merchant_name"), none_s.alias("card_type"),
         F.lit(1).alias("dead"))
-    return stream.unionByName(rejected).agg(
+    per_name = stream.unionByName(rejected).groupBy("merchant_name", "card_type").agg(
+        F.sum("row").alias("row"), F.sum("amount").alias("amount"),
+        F.count_if("flag").alias("flag"), F.sum("dead").alias("dead"))
+    return per_name.agg(
         F.sum("row").cast("long").alias("total_transactions"),
         safe_money_sum(F.col("amount")).alias("total_volume"),
-        F.count_if("flag").alias("flagged_transactions"),
+        F.coalesce(F.sum("flag"), F.lit(0)).cast("long").alias("flagged_transactions"),
         F.sum("dead").cast("long").alias("dead_letters"),
         F.count_distinct("merchant_name").alias("merchants"),
         F.count_distinct("card_type").alias("card_types"))
@@ -152,10 +167,10 @@ def transaction_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     Both tables are created empty first, standing for the warehouse's; the rejected messages lie in
     the dead-letter table beside the transactions.
     """
-    return read_landed(spark, _land(spark, tables_dir, "transaction_ingest"), TRANSACTIONS)
+    return read_landed(spark, land_captured_messages(spark, tables_dir, "transaction_ingest"), TRANSACTIONS)
 
 
-def _land(spark: SparkSession, tables_dir: str, job: str) -> str:
+def land_captured_messages(spark: SparkSession, tables_dir: str, job: str) -> str:
     """Lands all captured messages in new tables; returns the path of the transactions."""
     folder = run_folder(spark, job)
     path = create_empty_table(spark, f"{folder}/transactions_raw", TRANSACTIONS)
@@ -212,7 +227,7 @@ def fraud_windows_from_messages_job(spark: SparkSession, tables_dir: str) -> Dat
     """
     table = create_empty_table(spark, run_folder(spark, "fraud_windows_from_messages") + "/fw",
                                FRAUD_WINDOWS)
-    landed = _land(spark, tables_dir, "fraud_windows_from_messages")
+    landed = land_captured_messages(spark, tables_dir, "fraud_windows_from_messages")
     windows = fraud_windows(read_landed(spark, landed, TRANSACTIONS))
     append_to_table(windows, table)
     return spark.read.schema(FRAUD_WINDOWS).parquet(table)

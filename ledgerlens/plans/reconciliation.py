@@ -91,7 +91,8 @@ def reconciliation_amount_breaks(s: DataFrame, tx: DataFrame) -> DataFrame:
     """Settled rows paired with a streamed transaction of the same id whose amounts differ.
 
     One row per pair is the result itself; the transaction side is reduced to one row per id and
-    amount, and each output row is repeated by the number of transaction copies it stands for.
+    amount, and each output row is repeated by the number of transaction copies it stands for, a
+    stretch of copies at a time, so that no long array is held.
     """
     amounts = (tx.where(F.col("transaction_id").isNotNull())
                  .groupBy("transaction_id", F.col("amount").alias("transaction_amount"))
@@ -100,7 +101,11 @@ def reconciliation_amount_breaks(s: DataFrame, tx: DataFrame) -> DataFrame:
         "settlement_id", "transaction_id", "settled_amount")
     pairs = (settled.join(amounts, "transaction_id")
                     .where(~F.col("settled_amount").eqNullSafe(F.col("transaction_amount"))))
-    return (pairs.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int"))))
+    stretch = 10_000
+    return (pairs.withColumn("_from", F.explode(F.sequence(F.lit(1).cast("long"), "_copies",
+                                                           F.lit(stretch).cast("long"))))
+                 .withColumn("_copy", F.explode(F.sequence(
+                     "_from", F.least("_copies", F.col("_from") + F.lit(stretch - 1)))))
                  .select("settlement_id", "transaction_id", "settled_amount", "transaction_amount",
                          (F.col("settled_amount") - F.col("transaction_amount"))
                          .cast("decimal(19,2)").alias("difference")))

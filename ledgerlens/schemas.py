@@ -27,6 +27,8 @@ TRANSACTIONS = T.StructType([
     T.StructField("timestamp", T.TimestampType()),
 ])
 
+TRANSACTIONS_BY_DATE = T.StructType([*TRANSACTIONS.fields, T.StructField("event_date", T.DateType())])
+
 MESSAGES = T.StructType([
     T.StructField("message_id", T.LongType()),
     T.StructField("publish_time", T.TimestampType()),
