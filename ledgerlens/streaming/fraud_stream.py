@@ -8,6 +8,10 @@ was closed is dropped; a second query keeps those transactions, so they can be c
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +25,29 @@ from ledgerlens.sources.sinks import create_empty_table, read_landed, start_batc
 from ledgerlens.sources.tables import stream_table
 
 DEFAULT_DELAY = "1 minute"
+CHAINED_STATE = "spark.sql.streaming.statefulOperator.allowMultiple"
+
+_settings = threading.Lock()
+
+
+@contextmanager
+def _lateness_by_current_watermark(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside drop a row once its window is closed; they may hold one state operator.
+
+    By default Spark allows several in a row, and then judges late rows by the watermark of the
+    micro-batch before, so a row of a window that is just closing would still count. A stream copies
+    the session's settings when it starts, so the session's own value is put back right after.
+    """
+    with _settings:
+        previous = spark.conf.get(CHAINED_STATE, None)
+        spark.conf.set(CHAINED_STATE, "false")
+        try:
+            yield
+        finally:
+            if previous is None:
+                spark.conf.unset(CHAINED_STATE)
+            else:
+                spark.conf.set(CHAINED_STATE, previous)
 
 
 def start_fraud_windows_stream(tx_stream: DataFrame, table_path: str, checkpoint: str,
@@ -37,7 +64,8 @@ def start_fraud_windows_stream(tx_stream: DataFrame, table_path: str, checkpoint
         return windows.where(F.col("risk_level") == HIGH_RISK) if high_risk_only else windows
 
     tallies = window_tallies(tx_stream.withWatermark("timestamp", delay), duration)
-    return start_batch_writer(tallies, table_path, checkpoint, available_now, summarise)
+    with _lateness_by_current_watermark(tx_stream.sparkSession):
+        return start_batch_writer(tallies, table_path, checkpoint, available_now, summarise)
 
 
 def start_late_rows_stream(tx_stream: DataFrame, output: str, checkpoint: str,

@@ -1,6 +1,7 @@
 """Hand-worked cases on rows made up for the test: streams, large sums, and odd input."""
 
 import os
+from collections import Counter
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -70,6 +71,9 @@ def test_late_transactions_are_dropped_and_kept_aside(spark, tmp_path):
     assert found == expected
     assert run("b").count() == 1  # another checkpoint appends its own windows and hides none
     assert read_landed(spark, table, FRAUD_WINDOWS).count() == 5
+    both = Counter((r.window_start, r.total_transactions, r.fraud_rate_pct)
+                   for r in read_landed(spark, table, FRAUD_WINDOWS).collect())
+    assert both == Counter(expected + expected[1:])  # data batches in a row drop the late row too
 
 
 def test_percentages_of_any_size(spark):
