@@ -4,14 +4,13 @@ A literal ``ts BETWEEN start AND end`` join plans as a broadcast nested loop ove
 transaction. Instead the count in ``[start, end]`` is ``le(end) - lt(start)``, where ``le(x)`` and
 ``lt(x)`` count the events at or before, and strictly before, the point ``x``:
 
-* the events are aggregated once, map-side, into one row per time bucket holding the bucket's
-  count and the count of events exactly on its start, so the shuffle carries one row per bucket
-  per task, not one per event;
-* the events of all buckets before a point's bucket come from a running sum over the buckets and
-  the points together, a table whose size follows the time span and the number of ranges, not the
-  number of events;
-* a point on a bucket boundary (every aligned window bound is one) takes the events exactly at it
-  from its bucket's row; only a point inside a bucket joins back to that bucket's events.
+* the events are aggregated once, map-side, into two rows per time bucket, one for the events
+  exactly on its start and one for those after it, so the shuffle carries two rows per bucket per
+  task, not one per event;
+* the events before a point come from a running sum over the buckets and the points together,
+  taken within each UTC day; only one total per day goes through a sum over all days;
+* a point on a bucket boundary (every aligned window bound is one) needs nothing else; only a point
+  inside a bucket joins back to that bucket's events.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_SECONDS = 300
+DAY_MICROS = 86_400_000_000
 
 
 def closed_range_counts(ranges: DataFrame, events: DataFrame, start: str = "window_start",
@@ -32,9 +32,8 @@ def closed_range_counts(ranges: DataFrame, events: DataFrame, start: str = "wind
     ev = (events.where(F.col(ts).isNotNull())
                 .select(F.unix_micros(F.col(ts)).alias("us"))
                 .withColumn("b", F.col("us") - F.pmod(F.col("us"), width)))
-    on_start = F.count_if(F.col("us") == F.col("b")).cast("long")
-    per_bucket = ev.groupBy("b").agg(F.count(F.lit(1)).cast("long").alias("tot"),
-                                     on_start.alias("at_b"))
+    per_bucket = (ev.groupBy("b", (F.col("us") > F.col("b")).alias("after_start"))
+                    .agg(F.count(F.lit(1)).cast("long").alias("tot")))
 
     spans = ranges.select(F.col(start).alias("s"), F.col(end).alias("e")).distinct()
     points = (spans.where(F.col("s") <= F.col("e"))
@@ -45,29 +44,26 @@ def closed_range_counts(ranges: DataFrame, events: DataFrame, start: str = "wind
                                 F.lit(False).alias("inclusive")))))
                    .withColumn("b", F.col("x") - F.pmod(F.col("x"), width)))
 
-    # Each bucket's row sorts just before the points in that bucket, so at a point the running
-    # sum has passed its own bucket; the last bucket row seen says whether that bucket has events.
-    marks = points.select("b", F.lit(1).alias("o"), F.lit(0).cast("long").alias("tot"),
-                          F.lit(0).cast("long").alias("at_b"), "s", "e", "sign", "x", "inclusive")
-    buckets = per_bucket.select(
-        "b", F.lit(0).alias("o"), "tot", "at_b",
-        F.lit(None).cast("timestamp").alias("s"), F.lit(None).cast("timestamp").alias("e"),
-        F.lit(None).cast("int").alias("sign"), F.lit(None).cast("long").alias("x"),
-        F.lit(None).cast("boolean").alias("inclusive"))
-    running = Window.orderBy("b", "o").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    bucket_row = F.col("o") == 0
-    last_of = {c: F.last(F.when(bucket_row, F.col(c)), ignorenulls=True).over(running)
-               for c in ("b", "tot", "at_b")}
-    prefixed = (marks.unionByName(buckets)
-                     .withColumns({"through": F.sum("tot").over(running),
-                                   "own_b": last_of["b"], "own_tot": last_of["tot"],
-                                   "own_at": last_of["at_b"]})
-                     .where(F.col("o") == 1)
-                     .withColumn("own", F.coalesce(F.col("own_b") == F.col("b"), F.lit(False)))
-                     .select("s", "e", "sign", "x", "inclusive", "b",
-                             (F.col("through") - F.when(F.col("own"), F.col("own_tot"))
-                              .otherwise(0)).alias("before"),
-                             F.when(F.col("own"), F.col("own_at")).otherwise(0).alias("at_b")))
+    # Within a bucket, in this order: points that count none of its events here, the events on its
+    # start, the points that include those, and the events after its start.
+    day = (F.col("b") - F.pmod(F.col("b"), F.lit(DAY_MICROS))).alias("day")
+    includes_start = (F.col("x") == F.col("b")) & F.col("inclusive")
+    marks = points.select(day, "b", F.when(includes_start, 2).otherwise(0).alias("o"),
+                          F.lit(0).cast("long").alias("tot"), "s", "e", "sign", "x", "inclusive")
+    buckets = per_bucket.select(day, "b", F.when(F.col("after_start"), 3).otherwise(1).alias("o"),
+                                "tot")
+    rows = marks.unionByName(buckets, allowMissingColumns=True)
+    in_day = (Window.partitionBy("day").orderBy("b", "o")
+                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (rows.groupBy("day").agg(F.sum("tot").alias("tot"))
+                .select("day", F.coalesce(F.sum("tot").over(earlier_days), F.lit(0)).alias("earlier")))
+    # A left join: an inner one would add a filter to one use of the buckets, and scan events again.
+    prefixed = (rows.withColumn("through", F.sum("tot").over(in_day))
+                    .where(F.col("sign").isNotNull())
+                    .join(days, "day", "left")
+                    .select("s", "e", "sign", "x", "inclusive", "b",
+                            (F.col("earlier") + F.col("through")).alias("before")))
 
     # Events in the point's own bucket up to the point, for points inside a bucket only.
     off = points.where(F.col("x") != F.col("b")).select("b", "x", "inclusive").distinct()
@@ -76,12 +72,10 @@ def closed_range_counts(ranges: DataFrame, events: DataFrame, start: str = "wind
     partial = (off.join(ev, "b").where(up_to)
                   .groupBy("b", "x", "inclusive").agg(F.count(F.lit(1)).cast("long").alias("part")))
 
-    inside = (F.when(F.col("x") == F.col("b"),
-                     F.when(F.col("inclusive"), F.col("at_b")).otherwise(0))
-               .otherwise(F.coalesce(F.col("part"), F.lit(0))))
     totals = (prefixed.join(partial, ["b", "x", "inclusive"], "left")
                       .groupBy("s", "e")
-                      .agg(F.sum(F.col("sign") * (F.col("before") + inside)).alias("n")))
+                      .agg(F.sum(F.col("sign") * (F.col("before")
+                                                  + F.coalesce("part", F.lit(0)))).alias("n")))
     return (spans.join(totals, ["s", "e"], "left")
                  .select(F.col("s").alias(start), F.col("e").alias(end),
                          F.coalesce(F.col("n"), F.lit(0)).cast("long").alias(count_name)))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 
 from pyspark.sql import types as T
 
@@ -43,3 +44,23 @@ def test_closed_range_counts_matches_brute_force(spark):
                               spark.createDataFrame([(t,) for t in events], event_schema))
     got = {(r.window_start, r.window_end): r.transactions for r in got.collect()}
     assert got == _brute(ranges, events)
+
+
+def test_only_day_totals_pass_through_one_task(spark):
+    """Ranges within, across and beyond days, some of them before 1970 or without events."""
+    rng = random.Random(8)
+    bases = [BASE, dt.datetime(1969, 12, 30)]
+    events = [base + dt.timedelta(minutes=rng.choice([0, 1, 2, 4]) * 1440 + rng.randrange(1440),
+                                  seconds=rng.choice([0, 0, 7])) for base in bases for _ in range(300)]
+    events += [base + dt.timedelta(days=d) for base in bases for d in range(4)]
+    bounds = [base + dt.timedelta(minutes=m) for base in bases
+              for m in (-2000, 0, 5, 1435, 1440, 1441, 2880, 4325, 5760, 9000)]
+    ranges = [(s, e) for s in bounds for e in bounds]
+    counts = closed_range_counts(
+        spark.createDataFrame(ranges, "window_start timestamp, window_end timestamp"),
+        spark.createDataFrame([(t,) for t in events], "timestamp timestamp"))
+    assert {(r.window_start, r.window_end): r.transactions for r in counts.collect()} == _brute(
+        ranges, events)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    gathered = re.findall(r"Exchange SinglePartition.*\n(.*)", plan)
+    assert gathered and all("HashAggregate(keys=[day#" in line for line in gathered), gathered
