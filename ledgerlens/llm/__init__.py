@@ -14,4 +14,7 @@ this subpackage.
 * ``packing``          token sequences packed in several context lengths
 * ``exact_dedup``      exact duplicates, screened by static binary-fuse filters
 * ``simhash_dedup``    near duplicates by SimHash, compared on vertical bit planes
+* ``whitening``        embedding vectors whitened along their leading components, by spectrum slicing
+* ``license_scan``     licence notices, by a suffix automaton of their words
+* ``token_alignment``  tokens of two tokenizers aligned, by galloping over their ends
 """

@@ -22,6 +22,7 @@ from ledgerlens.sources.tables import read_table
 COMPONENTS = 8
 GRID = 1024
 OFFSET = 100_000
+LARGEST = 2.0 ** 52 / GRID
 
 
 @dataclass
@@ -46,7 +47,7 @@ def _grids(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray]]:
         part = batch.filter(pc.equal(lengths, length))
         values = part.column("embedding").flatten().to_numpy(zero_copy_only=False).astype(float)
         values = values.reshape(part.num_rows, length)
-        usable = np.isfinite(values).all(axis=1)
+        usable = (np.abs(values) < LARGEST).all(axis=1)  # false for entries that aren't a number
         yield (part.column("vec_id").filter(pa.array(usable)),
                np.floor(GRID * values[usable]).astype(np.int64) + OFFSET)
 
@@ -136,8 +137,8 @@ def whitened_vectors(vectors: DataFrame, fit: Whitening) -> DataFrame:
     ``whitened`` has one entry for each component. ``deviation`` is the exact squared distance of
     ``count`` times the grid vector from the sum of all grid vectors, or null beyond a long's range.
 
-    Rows whose ``embedding`` is null, or holds null or non-finite entries, are left out, and so are
-    those whose length isn't the commonest one. Repeated rows are kept and count each time; further
+    Rows whose ``embedding`` is null, or holds null or non-finite entries or ones beyond the grid
+    (4e12), are left out, and so are those whose length isn't the commonest one. Repeated rows are kept and count each time; further
     columns are ignored. An empty table gives no rows.
     """
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +147,7 @@ def whitened_vectors(vectors: DataFrame, fit: Whitening) -> DataFrame:
                 if grid.shape[1] != len(fit.sums) or not len(fit.eigenvalues):
                     continue
                 away = grid * fit.count - fit.sums
-                far = (away.astype(float) ** 2).sum(axis=1) >= 2.0 ** 63
+                far = ((grid * float(fit.count) - fit.sums) ** 2).sum(axis=1) >= 2.0 ** 63
                 made = fit.apply(grid)
                 ends = np.arange(0, made.size + 1, made.shape[1], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(

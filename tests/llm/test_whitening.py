@@ -38,7 +38,8 @@ def test_whitening_matches_numpy(spark):
     vectors = rng.standard_normal((300, 12)) * np.arange(12, 0, -1) / 9
     rows = [(i, v.tolist(), "x") for i, v in enumerate(vectors)]
     odd = [(900, None, "x"), (901, [], "x"), (902, [float("inf")] * 12, "x"), (903, [None] * 12, "x"),
-           (904, [1.0] * 11 + [float("nan")], "x"), (905, [1.0, 2.0], "x"), (None, [0.5] * 12, "x")]
+           (904, [1.0] * 11 + [float("nan")], "x"), (905, [1.0, 2.0], "x"), (906, [1e300] * 12, "x"),
+           (None, [0.5] * 12, "x")]
     table = spark.createDataFrame([*rows, rows[0], *odd], COLUMNS).repartition(5)
     fit = fit_whitening(table, 4)
     grid = np.floor(1024 * np.vstack([vectors, vectors[0], [0.5] * 12])).astype(int) + 100_000
