@@ -1,6 +1,6 @@
 """WARC archives of web pages: a deterministic sharded writer and a reader.
 
-Pages are sorted by id and cut into shards of fixed id ranges. A shard is written as gzipped WARC
+Pages are sorted by id and cut into shards of about equal size. A shard is written as gzipped WARC
 files that roll over at a compressed size. Headers, lengths and digests are made anew from the
 payload. A file is written under a temporary name and renamed when complete, and the archive counts
 as written once its manifest is; readers open only files that the manifest names. The same pages give
@@ -19,13 +19,16 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.session import reliable_checkpoint, run_folder
 from ledgerlens.sources.tables import read_table
 
-IDS_PER_SHARD = 4096
+SHARD_BYTES = 32 * 1024 * 1024
+MOST_SHARDS = 10_000
+SAMPLE_IDS = 100_000
+CUT_STEP = 100
 ROLL_BYTES = 256 * 1024 * 1024
 REVISIT_BYTES = 1000
 DATE = "1970-01-01T00:00:00Z"
@@ -83,9 +86,9 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
 class RollingWriter:
     """Writes the records of one shard into files that roll over at a compressed size."""
 
-    def __init__(self, folder: str, shard: int | None, roll_bytes: int):
+    def __init__(self, folder: str, shard: int, roll_bytes: int):
         self.store, self.folder = fs.FileSystem.from_uri(folder)
-        self.name = "none" if shard is None else f"{shard:012d}"
+        self.name = f"{shard:06d}" if shard >= 0 else f"none-{-shard:06d}"
         self.roll_bytes, self.files, self.stream = roll_bytes, 0, None
         self.done: list[tuple[str, int, int]] = []
 
@@ -116,44 +119,86 @@ class RollingWriter:
         self.files += 1
 
 
-def write_archive(pages: DataFrame, folder: str, ids_per_shard: int = IDS_PER_SHARD,
+def shard_cuts(sizes: DataFrame, shard_bytes: int) -> list[int]:
+    """Ids at which shards of about ``shard_bytes`` begin, besides the first shard.
+
+    They are evenly spaced in a sorted sample of up to about ``SAMPLE_IDS`` ids, chosen by their hash,
+    so the same pages are always cut alike, however their ids are spread.
+    """
+    pages, size = sizes.where("page_id is not null").agg(F.count("*"), F.sum("bytes")).first()
+    shards = min(-(-(size or 0) // shard_bytes), MOST_SHARDS)
+    if shards < 2:
+        return []
+    chosen = F.pmod(F.xxhash64("page_id"), F.lit(-(-pages // SAMPLE_IDS))) == 0
+    sample = sorted(row[0] for row in sizes.where(chosen).where("page_id is not null")
+                    .select("page_id").collect())
+    return sorted({sample[len(sample) * number // shards] for number in range(1, shards)} - {sample[0]})
+
+
+def _shard(cuts: list[int], page_id: str, digest: str) -> Column:
+    """The number of cuts up to the id, found among every hundredth cut first.
+
+    Pages without an id are dealt to as many shards of their own, by digest.
+    """
+    def reached(ids: Column) -> Column:
+        return F.size(F.filter(ids, lambda cut: cut <= F.col(page_id)))
+
+    starts = [cuts[at:at + CUT_STEP] for at in range(0, len(cuts), CUT_STEP)]
+    unnumbered = -1 - F.pmod(F.xxhash64(digest), F.lit(len(cuts) + 1))
+    if not starts:
+        return F.when(F.col(page_id).isNull(), unnumbered).otherwise(F.lit(0)).cast("long")
+    first = reached(F.array(*[F.lit(start[0]).cast("long") for start in starts]))
+    rest = F.get(F.array(*[F.array(*[F.lit(cut).cast("long") for cut in start]) for start in starts]),
+                 first - 1)
+    return (F.when(F.col(page_id).isNull(), unnumbered).when(first == 0, F.lit(0))
+            .otherwise((first - 1) * CUT_STEP + reached(rest)).cast("long"))
+
+
+def write_archive(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES,
                   roll_bytes: int = ROLL_BYTES, revisit_bytes: int = REVISIT_BYTES) -> DataFrame:
     """Writes ``pages`` (``page_id, url, html``) as WARC files to a new folder; returns the manifest.
 
     The payload is the html in UTF-8; null is empty. Of pages with equal payloads of at least
     ``revisit_bytes``, the one with the largest id is a response and the others revisit it; shorter
     payloads are always responses. Rows that repeat the largest id are all responses. Rows without
-    an id go to a shard of their own. Further columns are ignored. An empty table gives an empty
+    an id go to shards of their own. Further columns are ignored. An empty table gives an empty
     manifest. ``folder`` must be reachable from all executors.
+
+    Pages are moved once. Which of them are revisits is worked out from ids and digests alone, and
+    sent along as rows that sort just before their pages.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url",
-                        payload.alias("payload")).withColumn("digest", F.sha1("payload"))
-    sums = rows.where(F.length("payload") >= revisit_bytes).select("page_id", "digest")
-    first = sums.groupBy("digest").agg(F.max("page_id").alias("refers_to"),
+                        payload.alias("payload")).withColumn("digest", F.unhex(F.sha1("payload")))
+    sizes = reliable_checkpoint(
+        rows.select("page_id", "digest", F.octet_length("payload").cast("long").alias("bytes")))
+    long = sizes.where(F.col("bytes") >= revisit_bytes).select("page_id", "digest")
+    first = long.groupBy("digest").agg(F.max("page_id").alias("refers_to"),
                                        F.count("*").alias("pages")).where("pages > 1")
-    revisits = reliable_checkpoint(
-        sums.distinct().join(first, "digest").where("not page_id <=> refers_to")
-        .select(F.col("page_id").alias("_id"), F.col("digest").alias("_digest"), "refers_to",
-                F.lit(True).alias("revisit")))
-    named = rows.join(revisits, F.col("page_id").eqNullSafe(F.col("_id"))
-                      & (F.col("digest") == F.col("_digest")), "left")
-    sharded = named.select(
-        F.floor(F.col("page_id") / ids_per_shard).alias("shard"), "page_id", "url", "payload",
-        "refers_to", F.coalesce("revisit", F.lit(False)).alias("revisit"))
-    ordered = sharded.repartition("shard").sortWithinPartitions("shard", "page_id", "url", "payload")
+    marks = long.distinct().join(first, "digest").where("not page_id <=> refers_to").select(
+        "page_id", "digest", F.lit(False).alias("is_page"), "refers_to")
+    shard = _shard(shard_cuts(sizes, shard_bytes), "page_id", "digest")
+    ordered = (rows.withColumn("is_page", F.lit(True))
+               .unionByName(marks, allowMissingColumns=True).withColumn("shard", shard)
+               .select("shard", "page_id", "digest", "is_page", "url", "payload", "refers_to")
+               .repartition("shard")
+               .sortWithinPartitions("shard", "page_id", "digest", "is_page", "url", "payload"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer, shard = None, None
+        writer = written = mark = target = None
         for batch in batches:
-            for row in zip(*(batch.column(name).to_pylist() for name in batch.schema.names)):
-                if writer is None or row[0] != shard:
+            for shard, page_id, digest, is_page, url, payload, refers_to in zip(
+                    *(column.to_pylist() for column in batch.columns)):
+                if not is_page:
+                    mark, target = (page_id, digest), refers_to
+                    continue
+                if writer is None or shard != written:
                     if writer:
                         writer.close()
                         yield _manifest(writer.done)
-                    shard = row[0]
-                    writer = RollingWriter(folder, shard, roll_bytes)
-                writer.write(warc_record(*row[1:]))
+                    written, writer = shard, RollingWriter(folder, shard, roll_bytes)
+                revisit = mark == (page_id, digest)
+                writer.write(warc_record(page_id, url, payload, target if revisit else None, revisit))
         if writer:
             writer.close()
             yield _manifest(writer.done)
