@@ -38,7 +38,10 @@ def _stacked(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """A list column whose lists are equally long and without nulls, as a matrix of doubles."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1)
+    values = column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1)
+    # Squares of very small or very large entries would leave the range of doubles.
+    largest = np.abs(values).max(axis=1, initial=0, keepdims=True)
+    return values / np.where(largest > 0, largest, 1)
 
 
 def _close(vectors: np.ndarray, codes: np.ndarray, table: int, blocks: np.ndarray,

@@ -12,6 +12,10 @@ import regex
 #: How the vocabulary cuts a word: English endings, letters, single digits, other characters.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
+#: Up to this letter, words are cut here; the tokenizer cuts those with later ones itself, since its
+#: own tables decide what newer characters are.
+LAST_SPLIT_HERE = "\u024f"
+
 
 def _byte_letters() -> dict[int, int]:
     """The letter that stands for each byte: itself if it prints, else the next one from 256 on."""
@@ -42,7 +46,7 @@ class WordIds(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
-        if "<" in text and any(token in text for token in self.special):
+        if max(text) > LAST_SPLIT_HERE or "<" in text and any(token in text for token in self.special):
             found = self.tokenizer.encode(text, add_special_tokens=False).ids
             ids = np.array(found, "<u4").tobytes()
         else:

@@ -15,6 +15,7 @@ from ledgerlens.llm.packing import VOCABULARY, pack_documents
 from ledgerlens.llm.source_mixing import apportion, capped_targets, mix_sources, mixed_documents
 from ledgerlens.llm.toxicity import ToxicityChain, score_toxicity
 from ledgerlens.llm.warc_archive import read_archive, write_archive
+from ledgerlens.llm.word_ids import word_ids
 
 
 def test_main_text_of_pages(spark):
@@ -117,6 +118,26 @@ def test_packed_sequences_hold_every_token_once(spark):
         assert ends[-1] == pieces[0][2] <= 4096 and int(ends[-1]).bit_count() == 1
 
 
+def test_words_of_every_character_have_the_tokenizers_ids():
+    words = word_ids(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), 2_000_000)
+    texts = [f"th{c}th 1{c}1 .{c}. {c}{c}" for c in map(chr, [*range(0x3000), *range(0x3000, 0x110000, 97)])
+             if not "\ud800" <= c <= "\udfff"]
+    for start in range(0, len(texts), 20_000):
+        part = texts[start:start + 20_000]
+        for text, found in zip(part, words.tokenizer.encode_batch(part, add_special_tokens=False)):
+            assert np.frombuffer(words.of(text), "<u4").tolist() == found.ids, repr(text)
+
+
+def test_widely_spaced_pages_give_few_files(spark, tmp_path):
+    table = spark.range(300).selectExpr(
+        "id * 1000003 as page_id", "'u' as url", "repeat(string(id), 30) as html", "1 as shard")
+    manifest = write_archive(table, f"file://{tmp_path}/warc", shard_bytes=6000).collect()
+    records = [row.records for row in sorted(manifest)]
+    assert sum(records) == 300 and records == [75] * 4
+    none = write_archive(table.where("false"), f"file://{tmp_path}/none")
+    assert none.count() == 0 == read_archive(spark, f"file://{tmp_path}/none").count()
+
+
 def test_chats_are_read_back_exactly(spark):
     # Made-up turns whose texts and roles look like the template's own strings.
     turns = [("a|b\\p", "<|\\p<\\p|<<|end|>\\"), ("assistant", "\\"), ("assistant", ""),
@@ -141,10 +162,14 @@ def test_archive_round_trip(spark, tmp_path):
     folder = f"file://{tmp_path}/warc"
     manifest = write_archive(table, folder, roll_bytes=300).collect()
     assert sum(row.records for row in manifest) == len(rows) and len(manifest) > 3
+    cut = write_archive(table, f"{folder}-cut", shard_bytes=1000).collect()
+    assert len({row.file[:12] for row in cut}) > 3
+    again = {row.page_id: row for row in read_archive(spark, f"{folder}-cut").collect()}
     found = {row.page_id: row for row in read_archive(spark, folder).collect()}
     assert {i: (r.record_type, r.refers_to, r.payload_bytes) for i, r in found.items()} == {
         i: ("revisit", 5000, 1800) if html == long and i != 5000 else
         ("response", None, len((html or "").encode())) for i, _, html in rows}
+    assert found == again
     write_archive(table, f"{folder}-again", roll_bytes=300)
     for row in manifest:
         assert (tmp_path / "warc" / row.file).read_bytes() == (
