@@ -17,9 +17,11 @@ NUMBER_PREFIX = r"[+-]?(?:Infinity|(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)"
 def js_trim(s: Column) -> Column:
     """Trim white space at both ends, including tabs, carriage returns, Unicode spaces and BOMs.
 
-    ``F.trim`` removes only the space character, so a regular expression is used.
+    ``F.trim`` removes only the space character, so a regular expression is used. It tries each run
+    of white space once, from the run's start, so long runs inside the text take linear time.
     """
-    return F.regexp_replace(s, rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    return F.regexp_replace(
+        s, rf"^{WHITESPACE_CLASS}++|(?<!{WHITESPACE_CLASS}){WHITESPACE_CLASS}++$", "")
 
 
 trim_space = js_trim
@@ -39,3 +41,17 @@ def leading_number(s: Column) -> Column:
 def leading_number_text(s: Column) -> Column:
     """The text of the longest leading number, '' when there is none."""
     return F.regexp_extract(s, rf"^{WHITESPACE_CLASS}*({NUMBER_PREFIX})", 1)
+
+
+def to_thousandths(number: Column) -> Column:
+    """A number's text without exponent, cut after three decimals, which decide how cents round."""
+    def part(pattern: str) -> Column:
+        return F.regexp_extract(number, pattern, 1)
+
+    whole, exponent = part(r"^[+-]?(\d*)"), part(r"[eE]([+-]?\d+)$").try_cast("int")
+    point = F.length(whole) + exponent
+    digits = F.concat(F.repeat(F.lit("0"), F.greatest(F.lit(0), -point)), whole, part(r"\.(\d*)"))
+    point = F.greatest(F.lit(0), point)
+    moved = F.concat(part("^([+-]?)"), F.lit("0"), F.rpad(F.left(digits, point), point, F.lit("0")),
+                     F.lit("."), F.substring(digits, point + 1, F.lit(3)))
+    return F.when(exponent.isNull(), F.regexp_replace(number, r"(\.\d{3})\d+$", "$1")).otherwise(moved)

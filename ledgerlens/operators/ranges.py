@@ -1,4 +1,4 @@
-"""Counting events that fall in closed time ranges, without a nested-loop join.
+"""Counting and listing events that fall in closed time ranges, without a nested-loop join.
 
 A literal ``ts BETWEEN start AND end`` join plans as a broadcast nested loop over every
 transaction. Instead the count in ``[start, end]`` is ``le(end) - lt(start)``, where ``le(x)`` and
@@ -11,15 +11,20 @@ transaction. Instead the count in ``[start, end]`` is ``le(end) - lt(start)``, w
   taken within each UTC day; only one total per day goes through a sum over all days;
 * a point on a bucket boundary (every aligned window bound is one) needs nothing else; only a point
   inside a bucket joins back to that bucket's events.
+
+To list the events themselves, ranges and events meet in time buckets, and the exact bounds are
+checked there. Each range uses buckets about as wide as itself, so it touches few of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_SECONDS = 300
 DAY_MICROS = 86_400_000_000
+#: Each width of buckets is this many times the one before; a range touches one more at most.
+WIDENING = 8
 
 
 def closed_range_counts(ranges: DataFrame, events: DataFrame, start: str = "window_start",
@@ -79,3 +84,36 @@ def closed_range_counts(ranges: DataFrame, events: DataFrame, start: str = "wind
     return (spans.join(totals, ["s", "e"], "left")
                  .select(F.col("s").alias(start), F.col("e").alias(end),
                          F.coalesce(F.col("n"), F.lit(0)).cast("long").alias(count_name)))
+
+
+def events_in_ranges(ranges: DataFrame, events: DataFrame, start: str = "window_start",
+                     end: str = "window_end", ts: str = "timestamp",
+                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Each distinct ``(start, end)`` of ``ranges`` with every row of ``events`` whose ``ts`` lies in
+    the closed range: both bounds, then the columns of ``events``.
+
+    Ranges may overlap and have any length; copies of an event each give a row. Null bounds or times,
+    and ranges that end before they start, match nothing. An event is sent once for each width of
+    buckets in use, which is once if all ranges are about equally long.
+    """
+    narrowest = bucket_seconds * 1_000_000
+    # Of the widths narrowest * WIDENING ** n, the least that isn't below the range's own length.
+    steps = F.ceil(F.log(float(WIDENING), (F.col("_e") - F.col("_s")) / F.lit(narrowest)))
+    spans = (ranges.select(F.unix_micros(start).alias("_s"), F.unix_micros(end).alias("_e"))
+             .where("_s <= _e").distinct()
+             .withColumn("_step", F.greatest(F.lit(0), F.coalesce(steps, F.lit(0))).cast("int")))
+    used = sorted(row[0] for row in spans.select("_step").distinct().collect())  # at most 20 or so
+
+    def bucket(time: str, step: Column) -> Column:
+        width = F.lit(narrowest) * F.pow(F.lit(WIDENING), step).cast("long")
+        return F.floor((F.col(time) - F.pmod(F.col(time), width)) / width).cast("long")
+
+    touched = spans.withColumn("_bucket", F.explode(F.sequence(
+        bucket("_s", F.col("_step")), bucket("_e", F.col("_step")))))
+    timed = (events.where(F.col(ts).isNotNull())
+             .select(F.struct(*events.columns).alias("_event"), F.unix_micros(ts).alias("_us"),
+                     F.explode(F.array(*[F.lit(step) for step in used]).cast("array<int>")).alias("_step"))
+             .withColumn("_bucket", bucket("_us", F.col("_step"))))
+    met = timed.join(touched, ["_step", "_bucket"]).where("_us between _s and _e")
+    return met.select(F.timestamp_micros("_s").alias(start), F.timestamp_micros("_e").alias(end),
+                      "_event.*")

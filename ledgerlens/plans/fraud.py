@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.rounding import binary_round, safe_money_sum
 from ledgerlens.functions.timestamps import utc_date
-from ledgerlens.operators.ranges import closed_range_counts
+from ledgerlens.operators.ranges import closed_range_counts, events_in_ranges
 from ledgerlens.operators.windows import (
     DEFAULT_DURATION, DEFAULT_THRESHOLD, HIGH_RISK, dimension_tallies, fraud_windows, risk_level,
 )
@@ -243,6 +243,18 @@ GROUP BY 1, 2
 """
 
 
+def high_risk_window_transactions(fw: DataFrame, tx: DataFrame) -> DataFrame:
+    """The transactions in the closed range of each window that was stored as high-risk."""
+    return events_in_ranges(fw.where(F.col("risk_level") == HIGH_RISK), tx)
+
+
+HIGH_RISK_WINDOW_TRANSACTIONS_SQL = """
+WITH w AS (SELECT DISTINCT window_start, window_end FROM fraud_windows WHERE risk_level = 'HIGH_RISK')
+SELECT w.window_start, w.window_end, t.*
+FROM w JOIN transactions_raw t ON t."timestamp" BETWEEN w.window_start AND w.window_end
+"""
+
+
 def _day_totals(s: DataFrame) -> DataFrame:
     return s.groupBy("settlement_date").agg(
         F.count(F.lit(1)).alias("day_rows"),
@@ -366,6 +378,10 @@ def window_range_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return window_range_counts(_fw(spark, tables_dir), _tx(spark, tables_dir))
 
 
+def high_risk_window_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return high_risk_window_transactions(_fw(spark, tables_dir), _tx(spark, tables_dir))
+
+
 def three_way_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return three_way_report(_fw(spark, tables_dir),
                             read_table(spark, tables_dir, "settlements_daily"),

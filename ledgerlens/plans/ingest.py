@@ -7,13 +7,12 @@ dead-letter output and the monitoring counts all apply the same rules.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.rounding import safe_money_sum
-from ledgerlens.functions.timestamps import utc_date, window_floor
+from ledgerlens.functions.timestamps import window_floor
 from ledgerlens.operators.windows import fraud_windows
 from ledgerlens.schemas import FRAUD_WINDOWS, MESSAGE_REJECTS, TRANSACTIONS
 from ledgerlens.session import ensure_utc, reliable_checkpoint, run_folder
@@ -22,7 +21,7 @@ from ledgerlens.sources.messages import (
     encode_messages, rows_where,
 )
 from ledgerlens.sources.sinks import (
-    append_to_table, create_empty_table, read_landed, require_table,
+    append_to_table, create_empty_table, require_table,
 )
 from ledgerlens.sources.tables import read_table
 
@@ -92,13 +91,14 @@ def _earlier_maxima(per_us: DataFrame) -> DataFrame:
                   .select("pub_us", F.greatest("carry_u", "carry_s", "carry_h").alias("before")))
 
 
-def behind_watermark(accepted: DataFrame, delay_seconds: int, window_seconds: int,
-                     earlier: DataFrame | None = None) -> DataFrame:
-    """The accepted messages whose window the watermark had closed, with both as new columns.
+def judge_by_watermark(accepted: DataFrame, delay_seconds: int, window_seconds: int,
+                       earlier: DataFrame | None = None) -> DataFrame:
+    """The accepted messages with ``window_start``, ``watermark`` and ``late`` as new columns.
 
     A message's watermark is the greatest event time among accepted messages published strictly
-    earlier, minus the delay. ``accepted`` holds publish and event time as microseconds in ``pub_us``
-    and ``ev_us``. ``earlier`` may add greatest event times ``m`` per ``pub_us`` from before.
+    earlier, minus the delay; it is late if that had closed its window. ``accepted`` holds publish and
+    event time as microseconds in ``pub_us`` and ``ev_us``. ``earlier`` may add greatest event times
+    ``m`` per ``pub_us`` from before.
     """
     marks = accepted.groupBy("pub_us").agg(F.max("ev_us").alias("m"))
     if earlier is not None:
@@ -107,9 +107,9 @@ def behind_watermark(accepted: DataFrame, delay_seconds: int, window_seconds: in
     start = F.col("ev_us") - F.pmod(F.col("ev_us"), F.lit(width))
     watermark = F.col("before") - F.lit(delay_seconds * 1_000_000)
     return (accepted.join(_earlier_maxima(marks), "pub_us")
-                    .where(watermark.isNotNull() & (start + F.lit(width) <= watermark))
                     .withColumns({"window_start": F.timestamp_micros(start),
-                                  "watermark": F.timestamp_micros(watermark)}))
+                                  "watermark": F.timestamp_micros(watermark),
+                                  "late": F.coalesce(start + F.lit(width) <= watermark, F.lit(False))}))
 
 
 def late_messages(decoded: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
@@ -126,7 +126,7 @@ def late_messages(decoded: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECON
         .select("message_id", "publish_time", F.col("timestamp").alias("event_time"),
                 F.unix_micros("publish_time").alias("pub_us"),
                 F.unix_micros("timestamp").alias("ev_us")))
-    return behind_watermark(ok, delay_seconds, window_seconds).select(
+    return judge_by_watermark(ok, delay_seconds, window_seconds).where("late").select(
         "message_id", "publish_time", "event_time", "window_start", "watermark")
 
 
@@ -167,7 +167,7 @@ def transaction_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     Both tables are created empty first, standing for the warehouse's; the rejected messages lie in
     the dead-letter table beside the transactions.
     """
-    return read_landed(spark, land_captured_messages(spark, tables_dir, "transaction_ingest"), TRANSACTIONS)
+    return spark.read.parquet(land_captured_messages(spark, tables_dir, "transaction_ingest"))
 
 
 def land_captured_messages(spark: SparkSession, tables_dir: str, job: str) -> str:
@@ -209,13 +209,11 @@ def transaction_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def land_messages(decoded: DataFrame, transactions_path: str, dead_letter_path: str) -> None:
     """Append accepted rows to the transactions table and rejects to the dead-letter table.
 
-    The decoded messages are checkpointed, so both outputs come from one decode. Accepted rows land
-    in a folder per UTC event date inside the table; ``read_landed`` reads them with older files.
+    The decoded messages are checkpointed, so both outputs come from one decode.
     """
     require_table(decoded.sparkSession, transactions_path)
     decoded = reliable_checkpoint(decoded)
-    (accepted_transactions(decoded).withColumn("event_date", utc_date(F.col("timestamp")))
-     .write.partitionBy("event_date").parquet(f"{transactions_path}/batch-{uuid.uuid4().hex}"))
+    append_to_table(accepted_transactions(decoded), transactions_path)
     append_to_table(dead_letters(decoded), dead_letter_path)
 
 
@@ -228,6 +226,6 @@ def fraud_windows_from_messages_job(spark: SparkSession, tables_dir: str) -> Dat
     table = create_empty_table(spark, run_folder(spark, "fraud_windows_from_messages") + "/fw",
                                FRAUD_WINDOWS)
     landed = land_captured_messages(spark, tables_dir, "fraud_windows_from_messages")
-    windows = fraud_windows(read_landed(spark, landed, TRANSACTIONS))
+    windows = fraud_windows(spark.read.parquet(landed))
     append_to_table(windows, table)
     return spark.read.schema(FRAUD_WINDOWS).parquet(table)

@@ -18,11 +18,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.text import js_trim, leading_number_text
+from ledgerlens.functions.text import js_trim, leading_number_text, to_thousandths
 from ledgerlens.schemas import SETTLEMENT_COLUMNS
 
 HEADER_FIELD = "settlement_id"
 FIELD_COUNT = 10
+BYTE_ORDER_MARK = "\ufeff"
 DATE_SHAPE = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
 
 
@@ -30,10 +31,10 @@ def _amount(field):
     """JavaScript ``parseFloat(field) || 0`` kept as an exact decimal, rounded half-up to cents."""
     text = leading_number_text(field)
     as_double = text.try_cast("double")
-    exact = text.try_cast("decimal(38,18)")
+    cut = to_thousandths(text).try_cast("decimal(38,3)")
     return (F.when(as_double.isNull() | (as_double == 0.0), F.lit(0).cast("decimal(18,2)"))
              .when(F.abs(as_double) == float("inf"), F.lit(None).cast("decimal(18,2)"))
-             .otherwise(exact.try_cast("decimal(18,2)")))
+             .otherwise(cut.try_cast("decimal(18,2)")))
 
 
 def _date(field):
@@ -84,69 +85,43 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
                   .select("file_name", "line_number", "line", "reject_reason"))
 
 
-def read_settlement_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read settlement CSV files as ``(file_name, line_number, line)`` rows.
+def raw_lines(files: DataFrame) -> DataFrame:
+    """Lines of text files, read with ``\\n`` as line end, with what ``number_lines`` needs.
 
-    Lines are split on ``\\n`` only, so a carriage return stays at the end of the line as the
-    loader sees it. Line numbers are derived without moving any file through a single task: each
-    input split knows its file and byte offset, rows keep their order within a split, and the
-    lines of earlier splits of the same file are added from a small per-split count.
-    """
-    text = (spark.read.option("lineSep", "\n").text(path)
-            .select(F.col("_metadata.file_name").alias("file_name"),
-                    F.col("_metadata.file_path").alias("_path"),
-                    F.col("_metadata.file_block_start").alias("_block"),
-                    F.monotonically_increasing_id().alias("_pos"),
-                    F.col("value").alias("line")))
-    splits = (text.groupBy("file_name", "_block")
-                  .agg(F.count("*").alias("_n"), F.min("_pos").alias("_first")))
-    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(
-        Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = (text.join(splits, ["file_name", "_block"])
-                    .select("file_name", "_path",
-                            (F.col("_pos") - F.col("_first") + F.col("_before") + 1)
-                            .cast("long").alias("line_number"),
-                            "line"))
-    return restore_byte_order_marks(numbered).drop("_path")
-
-
-# The UTF-8 byte-order mark, as text and as the three bytes that start a marked file.
-UTF8_BOM = "\ufeff"
-UTF8_BOM_BYTES = [0xEF, 0xBB, 0xBF]
-
-
-def files_with_byte_order_mark(spark: SparkSession, paths: list[str]) -> list[str]:
-    """The files among ``paths`` (URIs) whose first three bytes are a UTF-8 byte-order mark.
-
-    Three bytes are read per file through the file system the path names, so this costs one
-    small read per file, like the listing Spark already does when it discovers the files.
+    A carriage return stays at the end of the line, as the line rules expect.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    marked = []
-    for p in paths:
-        hpath = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(p))
-        stream = hpath.getFileSystem(conf).open(hpath)
-        try:
-            head = [stream.read() for _ in UTF8_BOM_BYTES]
-        finally:
-            stream.close()
-        if head == UTF8_BOM_BYTES:
-            marked.append(p)
-    return marked
-
-
-def restore_byte_order_marks(lines: DataFrame, path_col: str = "_path") -> DataFrame:
-    """Put back the byte-order mark that Spark's text reader drops from a file's first line.
-
-    The header rule compares the untrimmed first field, so a marked header line must keep its
-    mark to be judged as the loader judges it. Only the distinct file paths reach the driver.
+    return files.select(F.col("_metadata.file_name").alias("file_name"),
+                        F.col("_metadata.file_size").alias("_size"),
+                        F.col("_metadata.file_block_start").alias("_block"),
+                        F.col("value").alias("line"))
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """``file_name, line_number, line`` of whole files, with the byte-order marks they begin with.
+
+    Rows keep their order within an input split, and the lines of earlier splits of the same file
+    come from a small per-split count, so no file passes through a single task.
+
+    Spark's text reader drops a file's byte-order mark, but the header rule compares the untrimmed
+    first field, so the mark is put back. Lines and their ends make up the whole file, except that
+    the last end may be missing; a file with two or three bytes more began with a mark.
     """
-    paths = [r[0] for r in lines.select(path_col).distinct().collect()]
-    marked = files_with_byte_order_mark(lines.sparkSession, paths)
-    if not marked:
-        return lines
-    first = (F.col("line_number") == 1) & F.col(path_col).isin(marked)
-    return lines.withColumn("line", F.when(first, F.concat(F.lit(UTF8_BOM), F.col("line")))
-                                     .otherwise(F.col("line")))
+    rows = raw.withColumn("_pos", F.monotonically_increasing_id())
+    splits = (rows.groupBy("file_name", "_block", "_size")
+                  .agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"),
+                       F.sum(F.octet_length("line") + F.lit(1).cast("long")).alias("_bytes")))
+    whole = Window.partitionBy("file_name")
+    earlier = whole.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select(
+        "file_name", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+        (F.col("_size") - F.sum("_bytes").over(whole)).isin(2, 3).alias("_marked"))
+    number = F.col("_pos") - F.col("_first") + F.col("_before") + 1
+    return rows.join(splits, ["file_name", "_block"]).select(
+        "file_name", number.cast("long").alias("line_number"),
+        F.when(F.col("_marked") & (number == 1), F.concat(F.lit(BYTE_ORDER_MARK), "line"))
+        .otherwise(F.col("line")).alias("line"))
+
+
+def read_settlement_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read settlement CSV files as ``(file_name, line_number, line)`` rows."""
+    return number_lines(raw_lines(spark.read.option("lineSep", "\n").text(path)))

@@ -21,7 +21,7 @@ from ledgerlens.operators.windows import (
 )
 from ledgerlens.schemas import FRAUD_WINDOWS
 from ledgerlens.session import ensure_utc, run_folder
-from ledgerlens.sources.sinks import create_empty_table, read_landed, start_batch_writer
+from ledgerlens.sources.sinks import create_empty_table, start_batch_writer
 from ledgerlens.sources.tables import stream_table
 
 DEFAULT_DELAY = "1 minute"
@@ -112,7 +112,7 @@ def _run(spark: SparkSession, tables_dir: str, job: str, high_risk_only: bool) -
                                   folder + "/late", folder + "/late_checkpoint")
     query.awaitTermination()
     late.awaitTermination()
-    return read_landed(spark, table, FRAUD_WINDOWS)
+    return spark.read.parquet(table)
 
 
 def fraud_windows_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:

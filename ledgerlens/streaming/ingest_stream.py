@@ -2,8 +2,7 @@
 
 Each row is judged on its own, with no watermark, so late messages are kept. The two outputs are
 two streaming queries over the same source, each with its own checkpoint, so each output is
-exactly once on its own and a restart of either resumes where it stopped. Accepted rows land in a
-folder per UTC event date.
+exactly once on its own and a restart of either resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from ledgerlens.schemas import MESSAGE_REJECTS, TRANSACTIONS, TRANSACTIONS_BY_DA
 from ledgerlens.session import ensure_utc, run_folder
 from ledgerlens.sources.messages import accepted_transactions, dead_letters, decode_messages
 from ledgerlens.sources.sinks import (
-    create_empty_table, read_landed, start_batch_writer, start_date_writer,
+    create_empty_table, start_batch_writer, start_date_writer,
 )
 from ledgerlens.sources.tables import stream_table
 
@@ -27,9 +26,8 @@ def start_ingest_streams(messages: DataFrame, transactions_path: str, dead_lette
                          ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the accepted-row and dead-letter queries; both target tables must exist."""
     decoded = decode_messages(messages)
-    accepted = accepted_transactions(decoded).withColumn("event_date", utc_date(F.col("timestamp")))
-    return (start_batch_writer(accepted, transactions_path, f"{checkpoint_root}/accepted",
-                               available_now, partition_by=("event_date",)),
+    return (start_batch_writer(accepted_transactions(decoded), transactions_path,
+                               f"{checkpoint_root}/accepted", available_now),
             start_batch_writer(dead_letters(decoded), dead_letter_path,
                                f"{checkpoint_root}/dead_letters", available_now))
 
@@ -50,7 +48,7 @@ def run_ingest(spark: SparkSession, tables_dir: str, max_files_per_trigger: int
 def transaction_ingest_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the streaming ingest over the captured messages and return the landed rows."""
     tx_path, _ = run_ingest(spark, tables_dir)
-    return read_landed(spark, tx_path, TRANSACTIONS)
+    return spark.read.parquet(tx_path)
 
 
 def start_date_streams(messages: DataFrame, transactions_path: str, dead_letter_path: str,

@@ -11,47 +11,23 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.sources.settlement_files import (
-    accepted_settlements, parse_settlement_lines, rejected_lines, restore_byte_order_marks,
+    accepted_settlements, number_lines, parse_settlement_lines, raw_lines, rejected_lines,
 )
 from ledgerlens.sources.tables import ANY_AGE
 
 
-def number_lines(batch: DataFrame) -> DataFrame:
-    """Turn raw text rows tagged with file name and split offset into numbered lines.
-
-    Rows keep their order within an input split, and the lines of earlier splits of the same file
-    come from a small per-split count, so no file passes through a single task.
-    """
-    rows = batch.withColumn("_pos", F.monotonically_increasing_id())
-    splits = (rows.groupBy("file_name", "_block")
-                  .agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")))
-    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(
-        Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    return (rows.join(splits, ["file_name", "_block"])
-                .select("file_name", "_path",
-                        (F.col("_pos") - F.col("_first") + F.col("_before") + 1)
-                        .cast("long").alias("line_number"),
-                        "line"))
-
-
 def landing_stream(spark: SparkSession, landing: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw settlement files as a stream of ``(file_name, _path, _block, line)`` rows."""
+    """The lines of settlement files as a stream, ready for ``number_lines``."""
     reader = spark.readStream.format("text").option("lineSep", "\n").option(
         "maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(landing).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.col("value").alias("line"))
+    return raw_lines(reader.load(landing))
 
 
 def start_settlement_load(spark: SparkSession, landing: str, output: str, checkpoint: str,
@@ -67,16 +43,13 @@ def start_settlement_load(spark: SparkSession, landing: str, output: str, checkp
     ``DataFrame.transform``, for a file layout that needs other rules.
     """
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        # Cached so that finding the batch's files and parsing its lines read the files once.
-        numbered = number_lines(batch).persist()
-        lines = restore_byte_order_marks(numbered).drop("_path")
-        parsed = lines.transform(line_transform).persist()
+        # Cached so that both outputs read and parse the files once.
+        parsed = number_lines(batch).transform(line_transform).persist()
         accepted_settlements(parsed).write.mode("overwrite").parquet(
             f"{output}/settlements/batch={batch_id}")
         rejected_lines(parsed).write.mode("overwrite").parquet(
             f"{output}/rejects/batch={batch_id}")
         parsed.unpersist()
-        numbered.unpersist()
 
     writer = (landing_stream(spark, landing, max_files_per_trigger).writeStream
               .option("checkpointLocation", checkpoint).foreachBatch(load_batch))

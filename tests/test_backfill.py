@@ -1,6 +1,7 @@
 """Repairs, late transactions, landing by date, and the report from raw input."""
 
 from collections import Counter
+from datetime import timedelta
 
 import duckdb
 import pytest
@@ -11,7 +12,7 @@ from ledgerlens.schemas import MESSAGE_REJECTS, MESSAGES, TRANSACTIONS
 from ledgerlens.sources.messages import decode_messages
 from ledgerlens.sources.sinks import create_empty_table, read_landed
 from ledgerlens.sources.tables import ANY_AGE, read_table
-from ledgerlens.streaming import ingest_stream, late_stream
+from ledgerlens.streaming import ingest_stream, late_stream, revised_windows
 from tests.compare import assert_same, duck, rows_of
 
 FOLDERS = pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -67,6 +68,26 @@ def test_late_transactions_do_not_depend_on_the_batches(spark, request, folder,
     assert Counter(r[:2] for r in whole.elements()) == Counter(rows_of(late))
 
 
+def test_revised_windows_agree_with_late_rows_and_do_not_depend_on_the_batches(spark, odd, tmp_path):
+    whole = revised_windows.fraud_windows_revised_job(spark, odd).collect()
+    out = str(tmp_path / "out")
+    for stream in message_files(spark, odd, str(tmp_path / "source")):
+        revised_windows.start_revised_windows_stream(stream, out, str(tmp_path / "ck")).awaitTermination()
+    windows = revised_windows.current_windows(spark, out)
+    assert Counter(rows_of(windows)) == Counter(rows_of(spark.createDataFrame(whole, windows.schema)))
+    accepted = ingest.transaction_ingest_job(spark, odd)
+    greatest = accepted.agg(F.max("timestamp")).first()[0]
+    closed = ingest.fraud_windows_from_messages_job(spark, odd).where(
+        F.col("window_end") <= greatest - timedelta(minutes=1))
+    names = [name for name in windows.columns if name not in ("late_transactions", "first_risk_level")]
+    assert Counter(rows_of(windows.select(names))) == Counter(rows_of(closed))
+    late = late_stream.late_transactions(spark, out)
+    assert sum(row.late_transactions for row in whole) == late.count() > 0
+    punctual = accepted.exceptAll(late.select(accepted.columns))
+    first = {row.window_start: row.risk_level for row in fraud.fraud_windows(punctual).collect()}
+    assert all(row.first_risk_level == first.get(row.window_start) for row in whole)
+
+
 def test_transactions_land_in_a_folder_per_event_date(spark, odd, tmp_path):
     want = Counter(rows_of(ingest.transaction_ingest_job(spark, odd)))
     table = ingest_stream.create_date_table(spark, str(tmp_path / "table"))

@@ -13,6 +13,7 @@ CASES = [
     (fr.daily_risk_summary_job, fr.DAILY_RISK_SUMMARY_SQL, False),
     (fr.fraud_window_gaps_job, fr.FRAUD_WINDOW_GAPS_SQL, False),
     (fr.window_range_counts_job, fr.WINDOW_RANGE_COUNTS_SQL, False),
+    (fr.high_risk_window_transactions_job, fr.HIGH_RISK_WINDOW_TRANSACTIONS_SQL, False),
     (fr.three_way_report_job, fr.THREE_WAY_REPORT_SQL, False),
     (fr.three_way_report_corrected_job, fr.THREE_WAY_REPORT_CORRECTED_SQL, False),
 ]

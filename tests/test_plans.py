@@ -45,5 +45,5 @@ def test_transaction_scans_read_only_needed_columns(spark, sf001, job):
         whole_rows = job.__name__ in {
             "deduplicate_transactions_job", "duplicate_transaction_ids_job",
             "transaction_message_encode_job", "flag_transactions_job", "enrich_merchants_job",
-            "transactions_without_settlement_job"}
+            "transactions_without_settlement_job", "high_risk_window_transactions_job"}
         assert whole_rows or len(columns) < 10, f"{job.__name__} reads {columns}"

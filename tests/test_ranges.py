@@ -3,10 +3,11 @@
 import datetime as dt
 import random
 import re
+from collections import Counter
 
 from pyspark.sql import types as T
 
-from ledgerlens.operators.ranges import closed_range_counts
+from ledgerlens.operators.ranges import closed_range_counts, events_in_ranges
 
 BASE = dt.datetime(2026, 3, 1, 0, 0, 0)
 
@@ -64,3 +65,19 @@ def test_only_day_totals_pass_through_one_task(spark):
     plan = counts._jdf.queryExecution().executedPlan().toString()
     gathered = re.findall(r"Exchange SinglePartition.*\n(.*)", plan)
     assert gathered and all("HashAggregate(keys=[day#" in line for line in gathered), gathered
+
+
+def test_events_in_ranges_match_every_pair(spark):
+    """Ranges from a point to ten years, overlapping, repeated, reversed and null."""
+    rng = random.Random(9)
+    events = [(n, BASE + dt.timedelta(seconds=rng.choice([0, 300, 301, 86400]) * rng.randrange(40),
+                                      microseconds=rng.choice([0, 1]))) for n in range(200)]
+    events += [events[0], (None, BASE), (7, None)]
+    bounds = [BASE + dt.timedelta(seconds=s) for s in (-10 ** 8, 0, 300, 600, 601, 90_000, 3 * 10 ** 8)]
+    ranges = [(s, e) for s in bounds for e in bounds] + [(BASE, BASE), (None, BASE), (BASE, None)]
+    found = events_in_ranges(
+        spark.createDataFrame(ranges, "window_start timestamp, window_end timestamp"),
+        spark.createDataFrame(events, "_bucket long, timestamp timestamp"))
+    assert Counter(map(tuple, found.collect())) == Counter(
+        (s, e, n, t) for s, e in set(ranges) if s and e for n, t in events if t and s <= t <= e)
+    assert "NestedLoop" not in found._jdf.queryExecution().executedPlan().toString()

@@ -1,6 +1,7 @@
 """Hand-worked cases on rows made up for the test: streams, large sums, and odd input."""
 
 import os
+import time
 from collections import Counter
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.rounding import exact_percent
 from ledgerlens.functions.sketches import approx_distinct
+from ledgerlens.functions.text import js_trim
 from ledgerlens.plans.audit import payment_audit
 from ledgerlens.plans.fraud import three_way_report
 from ledgerlens.plans.ingest import land_messages
@@ -18,7 +20,8 @@ from ledgerlens.schemas import (
 )
 from ledgerlens.session import ensure_utc
 from ledgerlens.sources.messages import decode_messages
-from ledgerlens.sources.sinks import append_to_table, create_empty_table, read_landed
+from ledgerlens.sources.settlement_files import parse_settlement_lines
+from ledgerlens.sources.sinks import append_once, append_to_table, create_empty_table
 from ledgerlens.sources.tables import ANY_AGE
 from ledgerlens.streaming import fraud_stream
 
@@ -65,14 +68,14 @@ def test_late_transactions_are_dropped_and_kept_aside(spark, tmp_path):
     late = run("a")
     assert [row.transaction_id for row in late.collect()] == ["t2"]
     found = sorted((r.window_start, r.total_transactions, r.fraud_rate_pct)
-                   for r in read_landed(spark, table, FRAUD_WINDOWS).collect())
+                   for r in spark.read.parquet(table).collect())
     expected = [(NOON - timedelta(minutes=60), 7, 0.0), (NOON, 2, 50.0),
                 (NOON + timedelta(minutes=5), 2, 0.0)]
     assert found == expected
     assert run("b").count() == 1  # another checkpoint appends its own windows and hides none
-    assert read_landed(spark, table, FRAUD_WINDOWS).count() == 5
+    assert spark.read.parquet(table).count() == 5
     both = Counter((r.window_start, r.total_transactions, r.fraud_rate_pct)
-                   for r in read_landed(spark, table, FRAUD_WINDOWS).collect())
+                   for r in spark.read.parquet(table).collect())
     assert both == Counter(expected + expected[1:])  # data batches in a row drop the late row too
 
 
@@ -98,9 +101,42 @@ def test_both_ingest_outputs_hold_every_message(spark, tmp_path):
     letters = create_empty_table(spark, str(tmp_path / "letters"), MESSAGE_REJECTS)
     append_to_table(transactions(spark, 3), table)
     land_messages(decode_messages(messages), table, letters)
-    assert sorted(r.amount for r in read_landed(spark, table, TRANSACTIONS).collect()) == [2, 10]
-    assert read_landed(spark, letters, MESSAGE_REJECTS).count() == 2
-    assert list((tmp_path / "tx").glob("*/event_date=2026-03-01"))
+    assert sorted(r.amount for r in spark.read.parquet(table).collect()) == [2, 10]
+    assert spark.read.parquet(letters).count() == 2
+
+
+def test_a_repeated_append_adds_no_rows(spark, tmp_path):
+    """Whether the first attempt had finished, or had moved only some of its files."""
+    table = create_empty_table(spark, str(tmp_path / "tx"), TRANSACTIONS)
+    append_to_table(transactions(spark, 1), table)
+    for number, name in enumerate(["first", "first", "second"]):
+        append_once(transactions(spark, 2, 3, 4).repartition(3), table, name)
+        assert spark.read.parquet(table).count() == (7 if number == 2 else 4)
+    moved = max((tmp_path / "tx").glob("second-*.parquet"), key=lambda file: file.stat().st_size)
+    moved.rename(tmp_path / "tx/_staged/second" / moved.name.replace("second", "part"))
+    assert spark.read.parquet(table).count() < 7
+    append_once(transactions(spark, 2, 3, 4), table, "second")
+    assert spark.read.parquet(table).count() == 7
+
+
+def test_amounts_are_rounded_once(spark):
+    """Each field with its cents by exact arithmetic on the number's text."""
+    fields = {"0.0049999999999999999999": "0.00", "0.005": "0.01", "-0.00500": "-0.01", "1.994999e2": "199.50",
+              "4999e-6": "0.00", "5e-3": "0.01", "-5000000000000000000000001e-27": "-0.01",
+              "12345678901234.5e+1": "123456789012345.00", ".5e1": "5.00", "1e400": None, "1e17": None,
+              "7.": "7.00", "1e-999999999999": "0.00", "12.5abc": "12.50", "000000000000000000000000001.1": "1.10"}
+    lines = spark.createDataFrame([(n, f"s,t,{field},0,0,SETTLED,2026-03-01,b,m,c")
+                                   for n, field in enumerate(fields)], "n int, line string")
+    found = parse_settlement_lines(lines).orderBy("n").select("settled_amount").collect()
+    assert [row[0] for row in found] == [cents and Decimal(cents) for cents in fields.values()]
+
+
+def test_long_runs_of_spaces_are_trimmed_in_linear_time(spark):
+    inner = "a" + " " * 1_000_000 + "b"
+    rows = spark.createDataFrame([(f"\t \u00a0{inner} \r",), (" " * 1000,), ("",)], "s string")
+    started = time.monotonic()
+    assert [row[0] for row in rows.select(js_trim(F.col("s"))).collect()] == [inner, "", ""]
+    assert time.monotonic() - started < 20
 
 
 def test_csv_header_comes_first_even_without_rows(spark, tmp_path):
