@@ -233,7 +233,9 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
                         ("payload_digest", pa.string()), ("record_type", pa.string()),
                         ("refers_to", pa.int64())])
     manifest = spark.read.schema(MANIFEST).json(f"{folder}/manifest")
-    return manifest.select("file").repartition("file").mapInArrow(read, RECORD)
+    # A number of its own, since partitions of a few names would be merged into one task.
+    tasks = max(1, min(manifest.count(), MOST_SHARDS))
+    return manifest.select("file").repartition(tasks).mapInArrow(read, RECORD)
 
 
 def _row(headers: dict[str, str], block: bytes) -> dict:
