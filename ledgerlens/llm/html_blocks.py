@@ -62,7 +62,8 @@ def page_blocks(html: str) -> list[Block]:
             parts.clear()
         linked = 0
 
-    while match := TAG.search(html, at):
+    last = html.rfind(">")  # no tag ends after it, and looking for one at every "<" would take long
+    while at <= last and (match := TAG.search(html, at)):
         if match.start() > at:
             parts.append(html[at:match.start()])
             linked += (match.start() - at) * (link_depth > 0)
@@ -94,6 +95,6 @@ def page_blocks(html: str) -> list[Block]:
             if tag != "hr":
                 tags.append(tag)
                 path.append(_element(tag, attributes) if attributes else tag)
-    parts.append(html[at:])
+    parts.append(html[at:].partition("<!--")[0])
     finish()
     return blocks

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -69,8 +69,12 @@ class BlockLabeller:
         self.weights["o"] = rng.standard_normal(2 * HIDDEN) / np.sqrt(HIDDEN)
         self.weights["oc"] = np.zeros(1)
 
-    def _run(self, side: str, x: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, list]:
-        """Hidden states over time-major input; a state is 0 where the page has no block."""
+    def _run(self, side: str, x: np.ndarray, mask: np.ndarray, training: bool = False
+             ) -> tuple[np.ndarray, list]:
+        """Hidden states over time-major input; a state is 0 where the page has no block.
+
+        The steps between them are kept for ``training`` only.
+        """
         inputs = x @ self.weights[f"{side}x"] + self.weights[f"{side}c"]
         hidden = cell = np.zeros((x.shape[1], HIDDEN))
         states, steps = np.zeros((*x.shape[:2], HIDDEN)), []
@@ -84,7 +88,8 @@ class BlockLabeller:
             cell = (keep * cell + enter * new) * mask[t][:, None]
             hidden = show * np.tanh(cell)
             states[t] = hidden
-            steps.append((t, gates, before, cell))
+            if training:
+                steps.append((t, gates, before, cell))
         return states, steps
 
     def scores(self, x: np.ndarray, mask: np.ndarray) -> np.ndarray:
@@ -93,7 +98,7 @@ class BlockLabeller:
 
     def slopes(self, x: np.ndarray, mask: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean logistic loss over the blocks of a batch."""
-        runs = {side: self._run(side, x, mask) for side in "fb"}
+        runs = {side: self._run(side, x, mask, training=True) for side in "fb"}
         both = np.concatenate([runs["f"][0], runs["b"][0]], axis=2)
         score = both @ self.weights["o"] + self.weights["oc"]
         error = (1 / (1 + np.exp(-score)) - labels) * mask / mask.sum()
@@ -143,9 +148,13 @@ def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return x, mask
 
 
+@cache
 def train_labeller(pages: int = TRAINING_PAGES, epochs: int = 8, batch: int = 32, rate: float = 0.01,
                    seed: int = 3) -> BlockLabeller:
-    """A labeller trained on ``pages`` made-up pages; the same arguments give the same one."""
+    """A labeller trained on ``pages`` made-up pages; the same arguments give the same one.
+
+    It is kept for later calls of this process.
+    """
     rng, samples = random.Random(seed), []
     for _ in range(pages):
         html, main = made_up_page(rng)

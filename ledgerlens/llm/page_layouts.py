@@ -13,7 +13,8 @@ ARTICLES = ["article", "article", "article", "main", "main|article", "div class=
             "div class=post", "div class=post-content", "div class=entry-content", "div class=article-body",
             "div class=story", "section class=article", "div class=text", "div role=main", "div",
             "main|div class=content", "div id=main|article class=post", "section",
-            "div class=main-content|div class=article", "table|tr|td class=content"]
+            "div class=main-content|div class=article", "table|tr|td class=content",
+            "", "", "", "", "", "div id=root", "div id=app", "div id=root|div", "div|div"]
 SURROUNDINGS = {
     "top": ["nav", "nav", "nav class=menu", "header", "header", "header|nav", "div id=header", "div class=navbar",
             "div class=topbar", "div role=navigation", "div class=breadcrumbs", "div role=banner",

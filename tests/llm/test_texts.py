@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from ledgerlens.llm.chat_format import conversation_digests, format_conversations, read_turns
 from ledgerlens.llm.context_tree import score_documents
+from ledgerlens.llm.html_blocks import page_blocks
 from ledgerlens.llm.html_extraction import extract_text, train_labeller
 from ledgerlens.llm.packing import VOCABULARY, pack_documents
 from ledgerlens.llm.source_mixing import apportion, capped_targets, mix_sources, mixed_documents
@@ -29,6 +30,19 @@ def test_main_text_of_pages(spark):
     assert found[1].text == "Tea & milk\nOne two.\nThree four."
     assert found[1].n_chars == len(found[1].text)
     assert [found[i].text for i in (2, 3, 4)] == ["", "", ""]
+    article = ("<h1>Title here</h1><p>A first paragraph with several words that tell a story.</p>"
+               "<p>Then another one follows, which goes on for some time.</p>")
+    layouts = ["<body>{}</body>", "<body><div id=root>{}</div></body>", "{}",
+               "<body><nav><a href=/>Home</a></nav>{}<footer>Contact us</footer></body>",
+               "<body><header>Acme News</header><article>{}</article></body>"]
+    rows = [(i, "u", layout.format(article), "x") for i, layout in enumerate(layouts)]
+    rows += [(9, "u", article + "<a " * 300_000, "x"), rows[0]]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    pages = extract_text(table, model).collect()
+    main = "\n".join(block.text for block in page_blocks(article))
+    assert len(pages) == len(rows) and all(row.text.startswith(main) for row in pages)
+    assert all(row.text == main for row in pages if row.page_id != 9)
+    assert extract_text(table.where("false"), model).count() == 0
 
 
 def test_scores_beat_word_frequencies_and_sum_to_one(spark, tmp_path):
