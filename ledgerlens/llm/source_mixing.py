@@ -28,6 +28,11 @@ SHARDS = 64
 DOCS_PER_BUCKET = 50_000
 
 
+def text_hash() -> Column:
+    """Tells documents apart that share an id."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def word_count(text: str) -> Column:
     return F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(WORD)).cast("long")
 
@@ -118,15 +123,16 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
     """What the mix takes of every document of ``docs``.
 
     Adds to ``doc_id, source``: ``size`` (words), ``source_size``, ``target`` and ``taken`` (words,
-    repeats counted), and ``pieces``: an array of ``shard, start, length`` in words, one for each
-    run of words that the mix takes. No document is taken more than twice.
+    repeats counted), ``text_hash``, and ``pieces``: an array of ``shard, start, length`` in words, one
+    for each run of words that the mix takes. No document is taken more than twice.
 
     A null text has no words and null is a source of its own. Repeated rows are separate documents.
     Columns besides ``doc_id``, ``source`` and ``text`` are ignored. An empty table gives no rows.
     Only one total per source reaches the driver. The same rows give the same mix.
     """
     spark = docs.sparkSession
-    sized = reliable_checkpoint(docs.select("doc_id", "source", word_count("text").alias("size")))
+    sized = reliable_checkpoint(docs.select(
+        "doc_id", "source", text_hash().alias("text_hash"), word_count("text").alias("size")))
     totals = sized.groupBy("source").agg(F.count("*").alias("docs"), F.sum("size").alias("words"))
     plan = plan_mix([tuple(row) for row in totals.collect()], weights, total_share, block_words,
                     shards)
@@ -147,8 +153,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
         F.col("source").alias("_source"), F.col("bucket").alias("_bucket"),
         (F.sum("words").over(Window.partitionBy("source").orderBy("bucket")) - F.col("words"))
         .alias("begin"))
-    within = Window.partitionBy("source", "bucket").orderBy("draw", "doc_id", "size").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
+    within = Window.partitionBy("source", "bucket").orderBy(
+        "draw", "doc_id", "text_hash").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = placed.join(begins, F.col("source").eqNullSafe(F.col("_source"))
                          & (F.col("bucket") == F.col("_bucket")))
     placed = placed.withColumn(
@@ -156,7 +162,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
     return (placed.withColumn("pieces", _pieces())
             .withColumn("taken", F.aggregate("pieces", F.lit(0).cast("long"),
                                              lambda total, piece: total + piece["length"]))
-            .select("doc_id", "source", "size", "source_size", "target", "taken", "pieces"))
+            .select("doc_id", "source", "size", "source_size", "target", "taken", "text_hash",
+                    "pieces"))
 
 
 def _pieces() -> Column:
@@ -182,17 +189,19 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: a row per piece, with the columns of ``docs`` and the piece's text.
 
     A document taken whole keeps its text; of a cut one, the words taken are joined by spaces. An
-    ``n_chars`` column, if there is one, follows the text. Rows that share a ``doc_id`` each
-    get all pieces of that id, so make ids unique first.
+    ``n_chars`` column, if there is one, follows the text. Documents that share a ``doc_id`` are told
+    apart by source and text. Of rows that agree in all three, one stands for all: it gives the
+    pieces of each, so the words add up to what the mix takes.
     """
+    key = F.struct("doc_id", "source", "text_hash")  # equal structs may hold nulls
     mixed = mix_sources(docs, **options).select(
-        F.col("doc_id").alias("_id"), F.col("size").alias("_size"),
-        F.explode("pieces").alias("_piece")).dropDuplicates(["_id", "_piece"])
+        key.alias("_key"), F.col("size").alias("_size"), F.explode("pieces").alias("_piece"))
+    texts = docs.withColumn("_key", F.struct("doc_id", "source", text_hash().alias("text_hash")))
     words = F.regexp_extract_all("text", F.lit(f"({WORD})"), F.lit(1))
     cut = F.array_join(F.slice(words, (F.col("_piece.start") + 1).cast("int"),
                                F.col("_piece.length").cast("int")), " ")
     text = F.when(F.col("_piece.length") == F.col("_size"), F.col("text")).otherwise(cut)
-    taken = docs.join(mixed, docs["doc_id"].eqNullSafe(F.col("_id"))).withColumn("text", text)
+    taken = texts.dropDuplicates(["_key"]).join(mixed, "_key").withColumn("text", text)
     if "n_chars" in docs.columns:
         taken = taken.withColumn("n_chars", F.length("text").cast(
             dict(docs.dtypes)["n_chars"]))
@@ -200,4 +209,4 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
 
 def source_mixing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mix_sources(read_table(spark, tables_dir, "documents")).drop("pieces")
+    return mix_sources(read_table(spark, tables_dir, "documents")).drop("text_hash", "pieces")

@@ -112,6 +112,19 @@ def test_mix_meets_its_targets(spark):
     assert mix_sources(table.where("false")).count() == 0
 
 
+def test_mixing_tells_documents_of_one_id_apart(spark):
+    rows = [(i % 7 or None, "ab"[i % 2] if i % 5 else None, f"w{i % 30} " * (20 + i % 30), "x")
+            for i in range(90)] + [(3, "a", "same words " * 40, "x")] * 4
+    table = spark.createDataFrame(rows, "doc_id long, source string, text string, size string")
+    taken = defaultdict(int)
+    for row in mix_sources(table).collect():
+        taken[row.source] += row.taken
+    given = defaultdict(int)
+    for row in mixed_documents(table).collect():
+        given[row.source] += len(row.text.split())
+    assert given == taken and set(taken) == {"a", "b", None}
+
+
 def test_packed_sequences_hold_every_token_once(spark):
     rng = random.Random(6)
     texts = [None, "", "É ς ΑΣ 12 it's", "<|endoftext|> x", "long " * 9000] + [
