@@ -1,8 +1,9 @@
 """Near-duplicate embedding vectors by random-hyperplane hashing.
 
 The signs of a vector's products with random hyperplanes are its bucket; several tables of
-hyperplanes each get a bucket of their own. Vectors that share a bucket are compared by exact cosine.
-A pair that meets in several tables is counted in the first one only.
+hyperplanes each get a bucket of their own. Only the signs are shuffled to the buckets. Vectors of a
+bucket whose signs agree nearly as often as those of close vectors follow, and are compared by exact
+cosine. A pair that meets in several tables is counted in the first one only.
 """
 
 from __future__ import annotations
@@ -15,23 +16,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.arrow_text import whole_groups
-from ledgerlens.llm.buckets import comparison_tasks
+from ledgerlens.llm.buckets import comparison_tasks, large_buckets
 from ledgerlens.llm.components import connected_components
 from ledgerlens.session import reliable_checkpoint
 from ledgerlens.sources.tables import read_table
 
 MIN_COSINE = 0.98
-TABLES = 12
-BITS = 10
+MISSED = 2e-4  # the share of pairs at the threshold that no table may bring together
+LEAST_BITS = 10
 BLOCK_ROWS = 1024
+MOST_SENT_TO_ALL = 1_000_000  # rows of the table of large buckets, of about 30 bytes each
 SEED = 11
 
 
-def bucket_codes(vectors: np.ndarray, tables: int, bits: int, seed: int) -> np.ndarray:
-    """A row per vector and a column per table: the signs of its products with the hyperplanes."""
-    planes = np.random.default_rng(seed).standard_normal((vectors.shape[1], tables * bits))
-    signs = (vectors @ planes > 0).reshape(len(vectors), tables, bits)
-    return signs @ (1 << np.arange(bits))
+def hash_shape(largest: int, min_cosine: float, block_rows: int) -> tuple[int, int]:
+    """Numbers of tables and of bits per table for labels of up to ``largest`` vectors.
+
+    There are enough bits for unrelated vectors of a label to fill buckets of at most about
+    ``block_rows`` rows, and enough tables to keep the share of missed pairs.
+    """
+    bits = max(LEAST_BITS, (largest // block_rows).bit_length())
+    same = (1 - np.arccos(min_cosine) / np.pi) ** bits
+    return (int(np.ceil(np.log(MISSED) / np.log1p(-same))) if same < 1 else 1), bits
+
+
+def most_differing(signs: int, min_cosine: float) -> int:
+    """How many of the signs of a pair at the threshold may differ: six deviations above the mean."""
+    share = np.arccos(min_cosine) / np.pi
+    return int(np.ceil(signs * share + 6 * np.sqrt(signs * share * (1 - share))))
+
+
+def hyperplane_signs(vectors: np.ndarray, signs: int, seed: int) -> np.ndarray:
+    """A row per vector: on which side of each random hyperplane it lies."""
+    return vectors @ np.random.default_rng(seed).standard_normal((vectors.shape[1], signs)) > 0
+
+
+def bucket_codes(signs: np.ndarray, tables: int) -> np.ndarray:
+    """A row per vector and a column per table: that table's share of the signs as a number."""
+    signs = signs.reshape(len(signs), tables, -1)
+    return signs @ (1 << np.arange(signs.shape[2]))
 
 
 def _stacked(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -44,16 +67,33 @@ def _stacked(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return values / np.where(largest > 0, largest, 1)
 
 
-def _close(vectors: np.ndarray, codes: np.ndarray, table: int, blocks: np.ndarray,
-           min_cosine: float) -> np.ndarray:
-    """Which pairs of a task's vectors are linked and are to be counted in this task."""
+def _similar(signs: np.ndarray, most: int) -> np.ndarray:
+    """Which pairs differ in at most ``most`` signs."""
+    sides = np.where(signs, np.float32(1), np.float32(-1))
+    return sides @ sides.T >= signs.shape[1] - 2 * most
+
+
+def _linked(vectors: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Which pairs have a cosine of at least ``min_cosine``."""
     lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-    close = vectors @ vectors.T >= min_cosine * np.outer(lengths, lengths)
+    return vectors @ vectors.T >= min_cosine * np.outer(lengths, lengths)
+
+
+def _unpacked(column: pa.ChunkedArray, signs: int) -> np.ndarray:
+    packed = np.frombuffer(b"".join(column.to_pylist()), np.uint8)
+    return np.unpackbits(packed.reshape(len(column), -1), axis=1, count=signs)
+
+
+def _counted_here(close: np.ndarray, rows: pa.Table, signs: np.ndarray, tables: int) -> np.ndarray:
+    """The pairs of ``close`` that the task of ``rows`` has to count."""
     np.fill_diagonal(close, False)
-    if len(np.unique(blocks)) > 1:  # pairs within a block have a task of their own
+    if rows["low"][0] != rows["high"][0]:  # pairs within a block have a task of their own
+        blocks = rows["block"].to_numpy()
         close &= blocks[:, None] != blocks
+    table = rows["slot"][0].as_py() >> signs.shape[1] // tables
+    codes = bucket_codes(signs, tables)[:, :table]
     a, b = np.nonzero(close)
-    met = (codes[a, :table] == codes[b, :table]).any(axis=1)
+    met = (codes[a] == codes[b]).any(axis=1)
     close[a[met], b[met]] = False
     return close
 
@@ -69,61 +109,78 @@ def _spanning(close: np.ndarray) -> np.ndarray:
         root = least
 
 
-def close_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, tables: int = TABLES,
-                  bits: int = BITS, seed: int = SEED, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def _tasks(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.Table]:
+    """The rows of each comparison task, where the task can hold a pair."""
+    for table in whole_groups(batches, names):
+        values = np.stack([table[name].to_numpy().astype(np.int64) for name in names])
+        starts = np.flatnonzero(np.append(True, (np.diff(values) != 0).any(axis=0)))
+        for start, end in zip(starts, np.append(starts[1:], table.num_rows)):
+            if end - start > 1:
+                yield table.slice(start, end - start).combine_chunks()
+
+
+def close_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, seed: int = SEED,
+                  block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Links between distinct vectors: ``a, b, links``.
 
     ``vectors`` has ``label, first, copies, embedding`` with one row per distinct vector. For every
     vector ``a`` with a close one in a task, ``links`` counts the rows close to it and not counted
     elsewhere, and ``b`` is a vector of the same component.
     """
+    sized = vectors.withColumn("dimensions", F.size("embedding"))
+    largest = sized.groupBy("label", "dimensions").count().agg(F.max("count")).first()[0] or 0
+    tables, bits = hash_shape(largest, min_cosine, block_rows)
+    most = most_differing(tables * bits, min_cosine)
+
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = batch.column("dimensions").to_numpy()
             for dimensions in np.unique(lengths):
                 part = batch.filter(pa.array(lengths == dimensions))
-                codes = bucket_codes(_stacked(part.column("embedding")), tables, bits, seed)
-                rows = np.repeat(np.arange(part.num_rows), tables)
-                out = part.take(pa.array(rows))
+                signs = hyperplane_signs(_stacked(part.column("embedding")), tables * bits, seed)
+                packed = pa.array([row.tobytes() for row in np.packbits(signs, axis=1)], pa.binary())
+                rows = pa.array(np.repeat(np.arange(part.num_rows), tables))
+                slots = bucket_codes(signs, tables) + (np.arange(tables) << bits)
                 yield pa.RecordBatch.from_arrays(
-                    [*out.columns, pa.array(np.tile(np.arange(tables), part.num_rows), pa.int32()),
-                     pa.array(codes.ravel(), pa.int64())],
-                    names=[*out.schema.names, "hash_table", "code"])
-
-    sized = vectors.select("label", "first", "copies", F.size("embedding").alias("dimensions"),
-                           "embedding")
-    kind = sized.schema["embedding"].dataType.simpleString()
-    keyed = sized.mapInArrow(hashed, "label long, first long, copies long, dimensions int, "
-                                     f"embedding {kind}, hash_table int, code long")
-    key = ["label", "dimensions", "hash_table", "code"]
-    tasks = comparison_tasks(keyed, key, "first", block_rows)
+                    [*(part.column(name).take(rows) for name in ("label", "dimensions", "first")),
+                     packed.take(rows), pa.array(slots.ravel(), pa.int64())],
+                    names=["label", "dimensions", "first", "signs", "slot"])
+
+    keyed = sized.select("label", "dimensions", "first", "embedding").mapInArrow(
+        hashed, "label long, dimensions int, first long, signs binary, slot long")
+    key = ["label", "dimensions", "slot"]
+    task = [*key, "low", "high"]
+    large = reliable_checkpoint(large_buckets(keyed, key, block_rows))
+    if large.count() <= MOST_SENT_TO_ALL:
+        large = F.broadcast(large)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The vectors of each task that have a similar one there."""
+        for rows in _tasks(batches, task):
+            signs = _unpacked(rows["signs"], tables * bits)
+            pairs = _counted_here(_similar(signs, most), rows, signs, tables)
+            yield from rows.filter(pa.array(pairs.any(axis=1))).to_batches()
+
+    chosen = comparison_tasks(keyed, key, "first", block_rows, large).select(
+        *task, "block", "first", "signs").mapInArrow(
+        choose, "label long, dimensions int, slot long, low int, high int, block int, first long, "
+                "signs binary")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [*key, "low", "high"]
-        for table in whole_groups(batches, parts):
-            values = np.stack([table[name].to_numpy().astype(np.int64) for name in parts])
-            starts = np.flatnonzero(np.append(True, (np.diff(values) != 0).any(axis=0)))
-            first, copies = table["first"].to_numpy(), table["copies"].to_numpy()
-            blocks, found = table["block"].to_numpy(), []
-            for start, end in zip(starts, np.append(starts[1:], table.num_rows)):
-                if end - start < 2:
-                    continue
-                own = slice(start, end)
-                vector = _stacked(table["embedding"].slice(start, end - start))
-                codes = bucket_codes(vector, tables, bits, seed)
-                if values[4, start] != values[5, start] and len(np.unique(blocks[own])) < 2:
-                    continue  # one of the two blocks has no rows
-                close = _close(vector, codes, values[2, start], blocks[own], min_cosine)
-                linked = np.flatnonzero(close.any(axis=1))
-                found.append((first[own][linked], first[own][_spanning(close)[linked]],
-                              close[linked] @ copies[own]))
-            a, b, links = (np.concatenate([np.zeros(0, np.int64), *(f[i] for f in found)])
-                           for i in range(3))
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(links)],
-                                             names=["a", "b", "links"])
-
-    return tasks.select(*key, "low", "high", "block", "first", "copies", "embedding").mapInArrow(
-        compare, "a long, b long, links long")
+        for rows in _tasks(batches, task):
+            vector = _stacked(rows["embedding"])
+            close = _counted_here(_linked(vector, min_cosine), rows,
+                                  _unpacked(rows["signs"], tables * bits), tables)
+            linked = np.flatnonzero(close.any(axis=1))
+            first = rows["first"].to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(first[linked]), pa.array(first[_spanning(close)[linked]]),
+                 pa.array(close[linked] @ rows["copies"].to_numpy())], names=["a", "b", "links"])
+
+    return (chosen.join(vectors.select("first", "copies", "embedding"), "first")
+            .repartition(*task).sortWithinPartitions(*task)
+            .select(*task, "block", "first", "signs", "copies", "embedding")
+            .mapInArrow(compare, "a long, b long, links long"))
 
 
 def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE,
@@ -138,8 +195,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE,
     components, link with nothing; so do vectors of different lengths. Equal vectors count as copies
     and are compared once. Further columns are ignored. An empty table gives no rows.
 
-    With the default tables and bits a pair at the threshold is found with probability 0.9998, and
-    closer pairs more surely still.
+    A pair at the threshold is found with probability 0.9998, and closer pairs more surely still.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
                           F.col("label").cast("long").alias("label"), "embedding")
