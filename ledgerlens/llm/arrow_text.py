@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 
 
@@ -45,3 +46,12 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
         waiting = [batch.slice(start)]
     if waiting:
         yield pa.Table.from_batches(waiting)
+
+
+def each_group(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """One table per group of batches sorted by the whole-numbered ``keys``."""
+    for table in whole_groups(batches, keys):
+        values = np.stack([table[key].to_numpy().astype(np.int64) for key in keys])
+        starts = np.flatnonzero(np.append(True, (np.diff(values) != 0).any(axis=0)))
+        for start, end in zip(starts, np.append(starts[1:], table.num_rows)):
+            yield table.slice(start, end - start)

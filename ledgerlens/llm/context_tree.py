@@ -7,30 +7,37 @@ contexts in proportion to how well each has described the training text (Willems
 Tjalkens, 1995).
 
 Only the distinct runs of six bytes are shuffled, and the trees below each pair of nearest bytes are
-weighted independently. The result is one table of log probabilities per run of bytes, which scores
-whole texts where they lie.
+weighted independently. The result is one table of log probabilities per run of bytes. While it fits a
+worker's memory it scores whole texts where they lie; beyond that, groups of documents are joined with
+the entries that they need.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.dataset as ds
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.arrow_text import texts
+from ledgerlens.llm.arrow_text import each_group, texts
 from ledgerlens.llm.byte_stream import DEPTH, KeyTable, streams
 from ledgerlens.session import reliable_checkpoint, run_folder
 from ledgerlens.sources.tables import read_table
 
 CONTEXTS, WORDS = 0, 1
 SMOOTHING = 0.1
-ENTRIES_PER_PART = 8_000_000
+MOST_HELD = 8_000_000  # entries of a table that a worker holds in memory
+GROUP_BYTES = 4_000_000
+SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+          "base_score double, score double")
 RUNS_PER_GROUP = 50_000
 BITS = np.arange(8)
 NODES = 256  # decisions within a byte, numbered by the bits before them with a leading one
@@ -209,33 +216,108 @@ def _counted(found: dict[int, list]) -> Iterator[pa.RecordBatch]:
             names=["kind", "key", "count"])
 
 
-def _part(folder: str, kind: int, part: int) -> KeyTable:
-    """One part of a table, read from the shared folder.
-
-    A worker holds one part of each kind, and lets go of what it holds before it reads another.
-    """
-    held = _HELD.get(kind)
-    if held and held[0] == (folder, part):
-        return held[1]
-    for other in [other for other, ((of, _), _) in _HELD.items() if other == kind or of != folder]:
+def _held_table(folder: str, kind: int) -> KeyTable:
+    """A table read from the shared folder, once per worker; those of earlier runs are let go."""
+    for other in [other for other in _HELD if other[0] != folder]:
         del _HELD[other]
-    del held
-    _HELD[kind] = (folder, part), (table := _read_part(folder, kind, part))
-    return table
+    if (folder, kind) not in _HELD:
+        store, path = fs.FileSystem.from_uri(f"{folder}/kind={kind}")
+        if store.get_file_info(path).type == fs.FileType.NotFound:
+            return KeyTable(np.zeros(0, np.int64), np.zeros(0, np.float32))
+        table = ds.dataset(path, filesystem=store, format="parquet").to_table(["key", "value"])
+        _HELD[folder, kind] = KeyTable(table["key"].to_numpy(), table["value"].to_numpy())
+    return _HELD[folder, kind]
+
+
+_HELD: dict[tuple[str, int], KeyTable] = {}
+LookUp = Callable[[int, np.ndarray], np.ndarray]
+
+
+@dataclass(frozen=True)
+class Scorer:
+    """Scores texts, given how to look up values by kind and keys (0 where a table lacks a key)."""
+
+    tokens: int
+    vocabulary: int
+    closed: int  # training documents
+
+    def table(self, docs: pa.RecordBatch | pa.Table, look_up: LookUp) -> pa.Table:
+        whole = self.tokens + SMOOTHING * (self.vocabulary + 1)
+        floor, end = np.log10(SMOOTHING / whole), np.log10((self.closed + SMOOTHING) / whole)
+        out = np.zeros((4, docs.num_rows))
+        for part, stream in streams(texts(docs, "text")):
+            keys, at = stream.words()
+            times = look_up(WORDS, keys)
+            out[0, part] = stream.sums(np.ones(len(at)), at) + 1
+            out[1, part] = stream.sums(times > 0, at) + (self.closed > 0)
+            above = np.log10(times / SMOOTHING + 1)
+            out[2, part] = stream.sums(above, at) + (out[0, part] - 1) * floor + end
+            out[3, part] = stream.sums(look_up(CONTEXTS, stream.contexts()), stream.places)
+        counts = out[:2].astype(np.int64)
+        return pa.table({
+            "doc_id": docs.column("doc_id"), "held_out": docs.column("held_out"),
+            "n_tokens": counts[0], "n_known": counts[1],
+            "train_tokens": np.full(docs.num_rows, self.tokens, np.int64),
+            "base_score": out[2], "score": out[3]})
+
+
+def _score_in_place(rows: DataFrame, table: DataFrame, scorer: Scorer, folder: str) -> DataFrame:
+    """Every worker reads the whole tables and scores the documents where they lie."""
+    table.repartition("kind").write.partitionBy("kind").parquet(folder)
 
+    def look_up(kind: int, keys: np.ndarray) -> np.ndarray:
+        return _held_table(folder, kind).find(keys)
 
-_HELD: dict[int, tuple[tuple[str, int], KeyTable]] = {}
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from scorer.table(batch, look_up).to_batches()
 
+    return rows.mapInArrow(score, SCORES)
 
-def _read_part(folder: str, kind: int, part: int) -> KeyTable:
-    store, path = fs.FileSystem.from_uri(f"{folder}/kind={kind}/part={part}")
-    if store.get_file_info(path).type == fs.FileType.NotFound:
-        return KeyTable(np.zeros(0, np.int64), np.zeros(0, np.float32))
-    table = ds.dataset(path, filesystem=store, format="parquet").to_table(["key", "value"])
-    return KeyTable(table["key"].to_numpy(), table["value"].to_numpy())
 
+def _score_by_join(rows: DataFrame, table: DataFrame, scorer: Scorer, group_bytes: int) -> DataFrame:
+    """Each group of neighbouring documents is joined with the entries that its texts need.
 
-def score_documents(docs: DataFrame, folder: str) -> DataFrame:
+    A group asks for each entry once, so what is shuffled grows with the text and no task reads the
+    table as a whole. The groups are written first, so a repeated task finds the same ones.
+    """
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, before = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy().astype(np.int64)
+            starts = before + np.cumsum(sizes) - sizes
+            before += int(sizes.sum())
+            yield batch.append_column("group", pa.array(first + starts // group_bytes))
+
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in each_group(batches, ["group"]):
+            keys = {CONTEXTS: [], WORDS: []}
+            for _, stream in streams(texts(group, "text")):
+                keys[CONTEXTS].append(np.unique(stream.contexts()))
+                keys[WORDS].append(np.unique(stream.words()[0]))
+            for kind, found in keys.items():
+                found = np.unique(np.concatenate(found))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(found), group["group"][0].as_py())),
+                     pa.array(np.full(len(found), kind, np.int32)), pa.array(found)],
+                    names=["group", "kind", "key"])
+
+    def score(docs: pa.Table, entries: pa.Table) -> pa.Table:
+        kinds, tables = entries["kind"].to_numpy(), {}
+        for kind in (CONTEXTS, WORDS):
+            own = entries.filter(pa.array(kinds == kind))
+            tables[kind] = KeyTable(own["key"].to_numpy(), own["value"].to_numpy())
+        return scorer.table(docs, lambda kind, keys: tables[kind].find(keys))
+
+    grouped = reliable_checkpoint(rows.mapInArrow(
+        number, "doc_id long, held_out boolean, text string, group long"))
+    entries = grouped.select("group", "text").mapInArrow(
+        wanted, "group long, kind int, key long").join(table, ["kind", "key"])
+    return grouped.groupBy("group").cogroup(entries.groupBy("group")).applyInArrow(score, SCORES)
+
+
+def score_documents(docs: DataFrame, folder: str, most_held: int = MOST_HELD,
+                    group_bytes: int = GROUP_BYTES) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` for every document.
 
     ``docs`` has ``doc_id``, ``text`` and the boolean ``held_out``; the model learns from rows where
@@ -246,56 +328,26 @@ def score_documents(docs: DataFrame, folder: str) -> DataFrame:
 
     A null or empty text is its end alone. Repeated rows are documents of their own, further columns
     are ignored, and an empty table gives no rows. Without any training document every bit costs one
-    bit. ``folder`` is a new folder that all executors reach; the tables go there in parts of bounded
-    size, so memory holds one part of each however large the corpus is.
+    bit. ``folder`` is a new folder that all executors reach. Tables of up to ``most_held`` entries
+    are written there and held by every worker. Larger ones are joined with groups of documents of
+    about ``group_bytes``, with the same scores.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
-                       F.coalesce("held_out", F.lit(False)).alias("held_out"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
+                       F.coalesce("held_out", F.lit(False)).alias("held_out"), "text")
     counted = reliable_checkpoint(count_corpus(rows))
     words = counted.where(F.col("kind") == WORDS)
     n_words, distinct, n_runs = counted.agg(
         F.sum(F.when(F.col("kind") == WORDS, F.col("count"))), F.count_if(F.col("kind") == WORDS),
         F.count_if(F.col("kind") == CONTEXTS)).first()
     closed = rows.where("not held_out").count()
-    tokens, vocabulary = (n_words or 0) + closed, distinct + (closed > 0)
-
-    parts = {CONTEXTS: 1 + n_runs // ENTRIES_PER_PART, WORDS: 1 + distinct // ENTRIES_PER_PART}
+    scorer = Scorer((n_words or 0) + closed, distinct + (closed > 0), closed)
     pairs = reliable_checkpoint(_weigh_pairs(counted.where(F.col("kind") == CONTEXTS),
                                             1 + n_runs // RUNS_PER_GROUP))
-    for kind, table in ((CONTEXTS, _code_lengths(pairs)),
-                        (WORDS, words.select("key", F.col("count").cast("float").alias("value")))):
-        (table.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(parts[kind])).cast("int"))
-         .repartition("part").write.partitionBy("part").parquet(f"{folder}/kind={kind}"))
-
-    def look_up(kind: int, keys: np.ndarray) -> np.ndarray:
-        """Each key lies in one part and counts as zero in the others."""
-        return sum(_part(folder, kind, part).find(keys) for part in range(parts[kind])
-                   ) if len(keys) else np.zeros(0)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        floor = np.log10(SMOOTHING / (tokens + SMOOTHING * (vocabulary + 1)))
-        end = np.log10((closed + SMOOTHING) / (tokens + SMOOTHING * (vocabulary + 1)))
-        for batch in batches:
-            out = np.zeros((4, batch.num_rows))
-            for part, stream in streams(texts(batch, "text")):
-                keys, at = stream.words()
-                times = look_up(WORDS, keys)
-                out[0, part] = stream.sums(np.ones(len(at)), at) + 1
-                out[1, part] = stream.sums(times > 0, at) + (closed > 0)
-                above = np.log10(times / SMOOTHING + 1)
-                out[2, part] = stream.sums(above, at) + (out[0, part] - 1) * floor + end
-                out[3, part] = stream.sums(look_up(CONTEXTS, stream.contexts()), stream.places)
-            counts = out[:2].astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("held_out"), pa.array(counts[0]),
-                 pa.array(counts[1]), pa.array(np.full(batch.num_rows, tokens, np.int64)),
-                 pa.array(out[2]), pa.array(out[3])],
-                names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score",
-                       "score"])
-
-    return rows.select("doc_id", "held_out", "text").mapInArrow(
-        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
-               "base_score double, score double")
+    table = _code_lengths(pairs).select(F.lit(CONTEXTS).alias("kind"), "key", "value").unionAll(
+        words.select("kind", "key", F.col("count").cast("float").alias("value")))
+    if max(n_runs, distinct) <= most_held:
+        return _score_in_place(rows, table, scorer, folder)
+    return _score_by_join(rows, table, scorer, group_bytes)
 
 
 def lm_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:

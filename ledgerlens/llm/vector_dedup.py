@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.arrow_text import whole_groups
+from ledgerlens.llm.arrow_text import each_group
 from ledgerlens.llm.buckets import comparison_tasks, large_buckets
 from ledgerlens.llm.components import connected_components
 from ledgerlens.session import reliable_checkpoint
@@ -109,16 +109,6 @@ def _spanning(close: np.ndarray) -> np.ndarray:
         root = least
 
 
-def _tasks(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.Table]:
-    """The rows of each comparison task, where the task can hold a pair."""
-    for table in whole_groups(batches, names):
-        values = np.stack([table[name].to_numpy().astype(np.int64) for name in names])
-        starts = np.flatnonzero(np.append(True, (np.diff(values) != 0).any(axis=0)))
-        for start, end in zip(starts, np.append(starts[1:], table.num_rows)):
-            if end - start > 1:
-                yield table.slice(start, end - start).combine_chunks()
-
-
 def close_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, seed: int = SEED,
                   block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Links between distinct vectors: ``a, b, links``.
@@ -156,7 +146,9 @@ def close_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, seed: int
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The vectors of each task that have a similar one there."""
-        for rows in _tasks(batches, task):
+        for rows in each_group(batches, task):
+            if rows.num_rows < 2:
+                continue
             signs = _unpacked(rows["signs"], tables * bits)
             pairs = _counted_here(_similar(signs, most), rows, signs, tables)
             yield from rows.filter(pa.array(pairs.any(axis=1))).to_batches()
@@ -167,7 +159,9 @@ def close_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, seed: int
                 "signs binary")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _tasks(batches, task):
+        for rows in each_group(batches, task):
+            if rows.num_rows < 2:
+                continue
             vector = _stacked(rows["embedding"])
             close = _counted_here(_linked(vector, min_cosine), rows,
                                   _unpacked(rows["signs"], tables * bits), tables)

@@ -54,6 +54,10 @@ def test_scores_beat_word_frequencies_and_sum_to_one(spark, tmp_path):
             + [(1000 + i, letter, True, "x") for i, letter in enumerate(one_letter)])
     table = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean, score string")
     found = {row.doc_id: row for row in score_documents(table, f"file://{tmp_path}/lm").collect()}
+    joined = score_documents(table, f"file://{tmp_path}/none", most_held=100, group_bytes=5000)
+    assert joined.count() == len(rows)
+    for row in joined.collect():
+        assert tuple(row) == pytest.approx(tuple(found[row.doc_id]), rel=1e-9)
     held = [found[i] for i in range(0, 60, 5)]
     assert sum(row.score for row in held) > sum(row.base_score for row in held)
     assert 0 < sum(10 ** found[1000 + i].score for i in range(len(one_letter))) <= 1
@@ -65,6 +69,7 @@ def test_scores_beat_word_frequencies_and_sum_to_one(spark, tmp_path):
         assert found[i].base_score == pytest.approx(base, rel=1e-5)
         assert (found[i].n_tokens, found[i].n_known, found[i].train_tokens) == (
             len(words), sum(counts[w] > 0 for w in words), total)
+    assert score_documents(table.where("false"), f"file://{tmp_path}/empty").count() == 0
 
 
 def test_toxicity_chain_on_held_out_texts(spark):
