@@ -8,7 +8,9 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from ledgerlens.llm.exact_dedup import (
+    build_filters, drop_exact_duplicates, exact_duplicates, next_part,
+)
 from ledgerlens.llm.fuse_filter import FuseFilter
 from ledgerlens.llm.simhash_dedup import (
     close_fingerprints, drop_near_duplicates, fingerprint, near_duplicates,
@@ -52,8 +54,9 @@ TEXTS = [None, "", "A b", "a B", "a b", "É", "é", " a b", "word " * 30_000, "W
     f"text {i % 7}" for i in range(40)]
 
 
-def test_exact_duplicates_match_brute_force(spark):
-    found = exact_duplicates(docs_of(spark, TEXTS), batches=3).collect()
+@pytest.mark.parametrize("batches, keys_per_filter", [(1, 1_000_000), (2, 1_000_000), (4, 5)])
+def test_exact_duplicates_match_brute_force(spark, batches, keys_per_filter):
+    found = exact_duplicates(docs_of(spark, TEXTS), batches, keys_per_filter=keys_per_filter).collect()
     assert {tuple(row) for row in found} == exact_expected(TEXTS) and len(found) == len(TEXTS)
 
 
@@ -69,6 +72,21 @@ def test_dropping_copies_keeps_columns_and_one_of_repeated_rows(spark):
     assert sorted(row.doc_id for row in left.collect()) == [1, 2]
 
 
+def test_dropping_copies_tells_documents_of_one_id_apart(spark):
+    rows = [(5, "only here"), (5, "copied"), (9, "Copied"), (None, "no id"), (None, "NO id"), (None, "copied")]
+    left = drop_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((row.doc_id or 0, row.text.lower()) for row in left) == [
+        (0, "no id"), (5, "only here"), (9, "copied")]
+
+
+def test_a_batch_adds_only_what_changed_to_the_snapshot(spark):
+    groups = "digest string, keep_id long, group_size long"
+    first = spark.createDataFrame([("a", 1, 1), ("b", 7, 2), ("c", None, 1)], groups)
+    incoming = spark.createDataFrame([("b", 3, 1), ("c", 4, 1), ("d", 5, 2)], groups)
+    added = next_part(first, build_filters(first, 2), incoming, 2).collect()
+    assert sorted(map(tuple, added)) == [("b", 7, 3, False), ("c", 4, 2, False), ("d", 5, 2, True)]
+
+
 def slow_fingerprint(text):
     words = (text or "").encode().lower().split()
     if not words:
