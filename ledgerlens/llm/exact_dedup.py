@@ -45,6 +45,14 @@ def digest_groups(digests: DataFrame) -> DataFrame:
                                          F.count("*").alias("group_size"))
 
 
+def short_keys(digests: DataFrame, digest: str) -> DataFrame:
+    """Eight bytes for each digest, so that many more fit a join that leaves the texts in place.
+
+    A few other digests share a key. Whoever uses the keys must look at the digests themselves after.
+    """
+    return stored(digests.select(F.xxhash64(digest).alias("_key")).distinct())
+
+
 def current_groups(parts: DataFrame) -> DataFrame:
     """One row per digest of a snapshot's parts. Later rows hold larger totals, so the largest count."""
     return parts.groupBy("digest").agg(F.max("keep_id").alias("keep_id"),
@@ -128,8 +136,9 @@ def exact_duplicates(docs: DataFrame, batches: int = 2, digest=sha256,
                                       reduce(DataFrame.unionAll, filters), incoming, buckets)))
 
     shared = stored(current_groups(reduce(DataFrame.unionAll, parts).where("group_size > 1")))
+    keys = short_keys(shared, "digest")
     members = docs.select("doc_id", digest(text).alias("digest"), text.alias("text")).join(
-        shared, "digest", "left_semi")
+        keys, F.xxhash64("digest") == F.col("_key"), "left_semi")
     texts = stored(  # equal bytes meet here; copies within a task are one row
         members.groupBy("digest", "text").agg(F.lit(1))
         .groupBy("digest").agg(F.count("*").alias("texts")).where("texts > 1"))
@@ -154,12 +163,17 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
     Rows whose text occurs once pass straight through; only those with copies are compared again.
     """
-    kept = stored(exact_duplicates(docs).where("kept and group_size > 1").select(
-        F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_digest")).distinct())
+    found = exact_duplicates(docs)
+    keys = short_keys(found.where("group_size > 1"), "text_sha256")
+    kept = found.where("kept").select(
+        F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_digest")).join(
+        keys, F.xxhash64("_kept_digest") == F.col("_key"), "left_semi")
     marked = docs.withColumn("_digest", sha256(normalised("text")))
-    alone = marked.join(kept, "_digest", "left_anti")
-    left = marked.join(kept, (marked["_digest"] == kept["_digest"])
-                       & marked["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi")
+    key = F.xxhash64("_digest") == F.col("_key")
+    alone = marked.join(keys, key, "left_anti")
+    left = marked.join(keys, key, "left_semi").join(
+        kept, (F.col("_digest") == F.col("_kept_digest"))
+        & F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
     one_each = left.withColumn("_text", normalised("text")).dropDuplicates(["doc_id", "_text"])
     return alone.drop("_digest").unionByName(one_each.drop("_digest", "_text"))
 
