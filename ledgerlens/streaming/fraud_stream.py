@@ -73,18 +73,19 @@ def start_late_rows_stream(tx_stream: DataFrame, output: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
     """Keep the transactions that the window stream drops as late, each with its window.
 
-    Every micro-batch writes its late rows and its greatest timestamp under its own number, and reads
-    the greatest timestamps of the batches before it. Give both streams the same source options, so
-    that they read the same files in each micro-batch.
+    Every micro-batch writes its late rows and the greatest timestamp so far under its own number, and
+    reads that of the batch before it. Give both streams the same source options, so that they read the
+    same files in each micro-batch.
     """
     spark = tx_stream.sparkSession
 
     def keep_late(batch: DataFrame, batch_id: int) -> None:
-        batch.agg(F.max("timestamp").alias("greatest")).write.mode("overwrite").parquet(
-            f"{output}/greatest/batch={batch_id}")
-        before = (spark.read.parquet(f"{output}/greatest").where(F.col("batch") < batch_id)
-                  .agg(F.max("greatest")).first()[0]) if batch_id else None
-        closed = F.lit(before).cast("timestamp") - F.expr(f"INTERVAL {delay}")
+        before = spark.read.parquet(
+            f"{output}/greatest/batch={batch_id - 1}").first()[0] if batch_id else None
+        before = F.lit(before).cast("timestamp")
+        batch.agg(F.greatest(F.max("timestamp"), before).alias("greatest")).write.mode(
+            "overwrite").parquet(f"{output}/greatest/batch={batch_id}")
+        closed = before - F.expr(f"INTERVAL {delay}")
         late = batch.withColumn("window", F.window("timestamp", duration)).where(
             F.col("window.end") <= closed)
         late.select("*", F.col("window.start").alias("window_start"),
