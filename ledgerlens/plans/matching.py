@@ -48,30 +48,41 @@ def settlement_match_suggestions(s: DataFrame, tx: DataFrame, settle_days: int =
     single one fits no other settlement, its id.
 
     A transaction fits if no settlement names it, its amount, merchant and card network are the row's
-    (white space around names and their case aside), and it settled within ``settle_days`` days. Each
-    transaction is listed under the days on which it could settle, and both sides are summed up per day
-    and values before they meet, so many equal rows never form pairs.
+    (white space around names and their case aside), and it settled within ``settle_days`` days. Settled
+    rows are summed up per values and day before they meet transactions, so many equal rows never form
+    pairs. Transactions are not repeated for the days on which they could settle: both sides meet by
+    blocks of days, and only the few wanted days are listed under two blocks.
     """
     def name(column: str):
         return F.lower(js_trim(F.col(column))).alias(f"_{column}")
 
-    key = ["_amount", "_merchant_name", "_card_type", "_day"]
-    open_rows = s.where("settlement_status = 'SETTLED'").distinct().join(
-        tx.select("transaction_id"), "transaction_id", "left_anti").select(
+    def block(day):
+        return F.floor(F.unix_date(day) / (settle_days + 1))
+
+    values = ["_amount", "_merchant_name", "_card_type"]
+    key = [*values, "_day"]
+    open_rows = s.where("settlement_status = 'SETTLED'").join(
+        tx.select("transaction_id"), "transaction_id", "left_anti").distinct().select(
             *SETTLEMENT_COLUMNS, F.col("settled_amount").alias("_amount"), name("merchant_name"),
             name("card_type"), F.col("settlement_date").alias("_day"))
-    days = F.sequence(utc_date(F.col("timestamp")), F.date_add(utc_date(F.col("timestamp")), settle_days))
+    # A row of an id counts until the id's next one, so that an id fits a day only once.
+    later = F.lead("_from").over(Window.partitionBy("transaction_id", *values).orderBy("_from"))
     free = tx.where("transaction_id is not null and timestamp is not null").join(
         s.select("transaction_id"), "transaction_id", "left_anti").select(
             "transaction_id", F.col("amount").alias("_amount"), name("merchant_name"), name("card_type"),
-            F.explode(days).alias("_day")).distinct()
-    fitting = free.groupBy(*key).agg(F.count(F.lit(1)).alias("candidates"),
-                                     F.min("transaction_id").alias("_only"))
-    wanted = open_rows.groupBy(*key).agg(F.min("settlement_id").alias("low"),
-                                         F.max("settlement_id").alias("high"))
-    single = (free.join(wanted, key).groupBy(F.col("transaction_id").alias("_only"))
+            utc_date(F.col("timestamp")).alias("_from")).select(
+                "*", F.least(F.date_add("_from", settle_days), F.date_sub(later, 1)).alias("_until"),
+                block(F.col("_from")).alias("_block"))
+    blocks = F.array_distinct(F.array(block(F.date_sub("_day", settle_days)), block(F.col("_day"))))
+    wanted = (open_rows.groupBy(*key).agg(F.min("settlement_id").alias("low"),
+                                          F.max("settlement_id").alias("high"))
+              .select("*", F.explode(blocks).alias("_block")))
+    fits = free.join(wanted, [*values, "_block"]).where("_day between _from and _until")
+    single = (fits.groupBy(F.col("transaction_id").alias("_only"))
               .agg((F.min("low") == F.max("high")).alias("_single")))
-    return (open_rows.join(fitting, key, "left").join(single, "_only", "left")
+    fitting = fits.groupBy(*key).agg(F.count(F.lit(1)).alias("candidates"),
+                                     F.min("transaction_id").alias("_only")).join(single, "_only")
+    return (open_rows.join(fitting, key, "left")
             .select(*SETTLEMENT_COLUMNS, F.coalesce("candidates", F.lit(0)).cast("long").alias("candidates"),
                     F.when((F.col("candidates") == 1) & F.col("_single"), F.col("_only"))
                     .alias("suggested_transaction_id")))

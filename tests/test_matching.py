@@ -108,6 +108,23 @@ def test_suggestions_match_every_pair(spark, odd, made_up):
     assert not made_up or sum(row[-1] is not None for row in expected) == 2
 
 
+def test_suggestions_count_days_without_repeating_transactions(spark):
+    """One id on days 1 and 6 fits days 1 to 13 once each; another fits days 11 to 18."""
+    ensure_utc(spark)
+    wanted = [day for day in range(-20, 40) if day]
+    s = spark.createDataFrame([settlement("a", f"x{day}", day) for day in wanted], SETTLEMENTS)
+    tx = spark.createDataFrame([transaction("t1", 1), transaction("t1", 6), transaction("t1", 6, hour=9),
+                                transaction("t2", 11)], TRANSACTIONS)
+    found = matching.settlement_match_suggestions(s, tx)
+    days = {(row.settlement_date - DAY).days: (row.candidates, row.suggested_transaction_id)
+            for row in found.collect()}
+    assert days == {day: (fits := (1 <= day <= 13) + (11 <= day <= 18),
+                          ("t1" if day < 11 else "t2") if fits == 1 else None) for day in wanted}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    generators = [line for line in plan.splitlines() if "Generate " in line]
+    assert generators and not any("timestamp" in line for line in generators)
+
+
 @pytest.mark.parametrize("folder", ["tiny", "odd"])
 def test_unsettled_transactions_match_reference_sql(spark, request, folder):
     tables = request.getfixturevalue(folder)
