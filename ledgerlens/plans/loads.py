@@ -17,7 +17,7 @@ from ledgerlens.session import ensure_utc, reliable_checkpoint, run_folder
 from ledgerlens.sources.settlement_files import (
     accepted_settlements, parse_settlement_lines, rejected_lines,
 )
-from ledgerlens.sources.sinks import read_landed
+from ledgerlens.sources.sinks import join_text_files, mounted_path, read_landed
 from ledgerlens.sources.tables import read_table
 
 REASONS = ("header", "short_row", "bad_date")
@@ -80,13 +80,19 @@ def settlement_csv_body(s: DataFrame) -> DataFrame:
 def export_settlements_csv(s: DataFrame, folder: str, staging: str) -> str:
     """Write the settlement table as one CSV file with a header into ``folder``.
 
-    The lines are formatted by many tasks and written to ``staging`` as a table; the single writer
-    task then only streams those ready lines into one file, header first. Because the staged
-    table cuts the lineage, a writer lost with its executor restarts from the staged lines, not
-    from the source scan.
+    The lines are formatted by many tasks and written to ``staging``. On a mounted file system many
+    tasks then join them into the one file. Other stores let a file have one writer only: there a single
+    task streams the staged lines into the file, header first. If it is lost with its executor, it
+    restarts from the staged lines, not from the source scan.
     """
-    settlement_csv_body(s).write.mode("errorifexists").parquet(staging)
     spark = s.sparkSession
+    body = settlement_csv_body(s)
+    mounted = [mounted_path(spark, path) for path in (staging, folder)]
+    if all(mounted):
+        body.write.mode("errorifexists").option("compression", "none").text(staging)
+        join_text_files(spark, *mounted, CSV_HEADER + "\n")
+        return folder
+    body.write.mode("errorifexists").parquet(staging)
     lines = spark.read.parquet(staging)
     if lines.isEmpty():
         out = spark.range(1, numPartitions=1).select(F.lit(CSV_HEADER).alias("line"))

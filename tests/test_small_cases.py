@@ -21,7 +21,9 @@ from ledgerlens.schemas import (
 from ledgerlens.session import ensure_utc
 from ledgerlens.sources.messages import decode_messages
 from ledgerlens.sources.settlement_files import parse_settlement_lines
-from ledgerlens.sources.sinks import append_once, append_to_table, create_empty_table
+from ledgerlens.sources.sinks import (
+    append_once, append_to_table, create_empty_table, join_text_files, mounted_path,
+)
 from ledgerlens.sources.tables import ANY_AGE
 from ledgerlens.streaming import fraud_stream
 
@@ -148,6 +150,37 @@ def test_csv_header_comes_first_even_without_rows(spark, tmp_path):
         assert lines[0] == CSV_HEADER and len(lines) == 1 + 3 * n
 
 
+def test_text_files_are_joined_stretch_by_stretch(spark, tmp_path):
+    """Five files, more than some stretches and less than others, give one file, written by many tasks."""
+    lines = [f"{n}\u00e4" * (n % 40) for n in range(500)]
+    parts, folder = str(tmp_path / "parts"), tmp_path / "joined"
+    spark.createDataFrame([(line,) for line in lines], "value string").repartition(5).write.text(parts)
+    spark.sparkContext.setJobGroup("joining", "")
+    join_text_files(spark, parts, str(folder), "first\n", stretch=1000)
+    tracker = spark.sparkContext.statusTracker()
+    tasks = [tracker.getStageInfo(stage).numTasks for job in tracker.getJobIdsForGroup("joining")
+             for stage in tracker.getJobInfo(job).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [path.name for path in folder.iterdir()] == ["part-00000.txt"]
+    found = (folder / "part-00000.txt").read_bytes()
+    assert tasks == [-(-len(found) // 1000)]
+    first, *others, end = found.decode().split("\n")
+    assert first == "first" and sorted(others) == sorted(lines) and end == ""
+
+
+def test_csv_export_is_one_file_in_any_store(spark, tmp_path):
+    """A view of the folder stands for a store that programs cannot open as a mounted path."""
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.view.link./out", f"file://{tmp_path}")
+    rows = spark.createDataFrame([tuple([str(n), *[None] * (len(SETTLEMENTS) - 1)]) for n in range(50)],
+                                 SETTLEMENTS).repartition(3)
+    for n, root in enumerate([str(tmp_path), f"file://{tmp_path}", "viewfs://view/out"]):
+        assert (mounted_path(spark, root) is None) == (n == 2)
+        export_settlements_csv(rows, f"{root}/csv{n}", f"{root}/lines{n}")
+        file, = (tmp_path / f"csv{n}").glob("part-*")
+        header, *lines = file.read_text().splitlines()
+        assert header == CSV_HEADER and sorted(lines) == sorted(f"{n},,,,,,,,," for n in range(50))
+
+
 def test_audit_compares_window_by_window(spark):
     """Windows of 1 and 3 against 2 and 2 transactions have the same total but are both wrong."""
     stored = window(spark, 0, 1).unionAll(window(spark, 5, 3))
