@@ -5,8 +5,10 @@ search finds every end of the list with fewer tokens in the other list: common e
 into groups, and the difference between the ranks of two neighbouring ends tells which tokens of the
 other list overlap the token between them.
 
-Documents are worked through in blocks of bounded size. A block states its links as numbers of its
-own list of id pairs, so the corpus-wide counts travel to it once per pair and not once per link.
+Documents are worked through in blocks of bounded size. No token reaches over a single space between
+two words, so a block aligns each different stretch between such spaces once and adds the stretches
+up for its documents. It states its links as numbers of its own list of id pairs, so the corpus-wide
+counts travel to it once per pair and not once per link.
 """
 
 from __future__ import annotations
@@ -14,7 +16,10 @@ from __future__ import annotations
 import hashlib
 import os
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.token_units import token_units
+from ledgerlens.llm.token_units import stretches, token_units
 from ledgerlens.session import run_folder
 from ledgerlens.sources.tables import read_table
 
@@ -90,45 +95,73 @@ def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.diff(totals[np.append(0, ends)])
 
 
-def _group_digests(a: np.ndarray, b: np.ndarray, a_groups: np.ndarray, b_groups: np.ndarray,
-                   a_docs: np.ndarray, b_docs: np.ndarray) -> list[str]:
-    """SHA-256 of each document's groups, written as ``a1,a2|b1;a3|b2,b3``; empty without tokens."""
+@cache
+def _decimals(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The digits of each number below ``n``, padded with zero bytes, and how many there are."""
+    numbers = np.arange(n).astype("S")
+    return numbers.view(np.uint8).reshape(n, -1), np.char.str_len(numbers)
+
+
+def _group_texts(a: np.ndarray, b: np.ndarray, a_groups: np.ndarray, b_groups: np.ndarray,
+                 ends: np.ndarray, n_ids: int) -> list[bytes]:
+    """The groups of each stretch, written as ``a1,a2|b1;a3|b2,b3;``.
+
+    ``ends`` are the numbers of tokens of both lists up to the end of each stretch; all ids are below
+    ``n_ids``.
+    """
     a_at = np.arange(len(a)) + np.repeat(np.append(0, b_groups)[:-1], np.diff(a_groups, prepend=0))
     b_at = np.arange(len(b)) + np.repeat(a_groups, np.diff(b_groups, prepend=0))
-    ids, marks = np.zeros((2, len(a) + len(b)), np.int64)
-    ids[a_at], ids[b_at], marks[:] = a, b, ord(",")
+    ids, marks = np.zeros(len(a) + len(b), np.int64), np.full(len(a) + len(b), ord(","), np.uint8)
+    ids[a_at], ids[b_at] = a, b
     marks[a_at[a_groups - 1]], marks[b_at[b_groups - 1]] = ord("|"), ord(";")
-    ends = a_docs + b_docs
-    marks[ends[ends > 0] - 1] = 0
-    numbers = np.arange(ids.max(initial=0) + 1).astype("S")
-    spelled = np.column_stack([numbers.view(np.uint8).reshape(len(numbers), -1)[ids],
-                               marks.astype(np.uint8)])
-    lengths = np.append(0, np.cumsum((spelled > 0).sum(axis=1)))[np.append(0, ends)]
+    digits, widths = _decimals(n_ids)
+    spelled = np.column_stack([digits[ids], marks])
+    lengths = np.append(0, np.cumsum(widths[ids] + 1))[np.append(0, ends)].tolist()
     written = spelled[spelled > 0].tobytes()
-    return [hashlib.sha256(written[low:high]).hexdigest() if high > low else ""
-            for low, high in zip(lengths, lengths[1:])]
+    return [written[low:high] for low, high in zip(lengths, lengths[1:])]
 
 
-def _block(number: int, doc_ids: list[int], a_parts: list[np.ndarray], b_parts: list[np.ndarray],
-           a_lengths: np.ndarray, b_lengths: np.ndarray) -> pa.RecordBatch:
-    a, b = np.concatenate(a_parts).astype(np.int64), np.concatenate(b_parts).astype(np.int64)
-    a_docs, b_docs = np.cumsum([len(p) for p in a_parts]), np.cumsum([len(p) for p in b_parts])
+def _block(number: int, doc_ids: list[int], held: list[np.ndarray],
+           found: list[tuple[bytes, bytes] | None], a_lengths: np.ndarray,
+           b_lengths: np.ndarray) -> pa.RecordBatch:
+    """Aligns the stretches of a block, each once, and adds them up for its documents.
+
+    ``held`` has the numbers of each document's stretches, ``found`` the ids of each stretch.
+    """
+    sizes, places = np.array([len(part) for part in held]), np.concatenate(held)
+    unspelled = np.array([ids is None for ids in found], bool)
+    spelled = _sums(unspelled[places], np.cumsum(sizes)) == 0
+    places, sizes = places[np.repeat(spelled, sizes)], sizes * spelled
+    doc_ends = np.cumsum(sizes)
+
+    a_parts, b_parts = ([ids[side] if ids else b"" for ids in found] for side in (0, 1))
+    a, b = (np.frombuffer(b"".join(parts), "<u4").astype(np.int64) for parts in (a_parts, b_parts))
+    a_ends, b_ends = (np.cumsum(np.fromiter(map(len, parts), np.int64) // 4)
+                      for parts in (a_parts, b_parts))
     a_link, b_link, a_groups, b_groups = align(np.cumsum(a_lengths[a]), np.cumsum(b_lengths[b]))
-    n_links = _sums(np.bincount(a_link, minlength=len(a)), a_docs)
-    n_groups = np.diff(np.searchsorted(a_groups, a_docs, "right"), prepend=0)
+    link_ends, group_ends = np.searchsorted(a_link, a_ends), np.searchsorted(a_groups, a_ends, "right")
     pairs, link = np.unique(a[a_link] << 32 | b[b_link], return_inverse=True)
-    held = np.sort(np.repeat(np.arange(len(doc_ids)), n_links) * len(pairs) + link)
-    link = held % max(1, len(pairs))
-    holders = np.bincount(link[np.diff(held, prepend=-1) > 0], minlength=len(pairs))
+    overlaps = np.diff(link_ends, prepend=0)[places]
+    at = np.arange(overlaps.sum()) + np.repeat(link_ends[places] - np.cumsum(overlaps), overlaps)
+    documents = np.repeat(np.repeat(np.arange(len(doc_ids)), sizes), overlaps)
+    links = np.sort(documents * len(pairs) + link[at])
+    first = np.diff(links, prepend=-1) > 0
+    links %= max(1, len(pairs))
+    holders = np.bincount(links[first], minlength=len(pairs))
+
+    texts = _group_texts(a, b, a_groups, b_groups, a_ends + b_ends, max(len(a_lengths), len(b_lengths)))
+    written = [b"".join(map(texts.__getitem__, part.tolist()))[:-1]
+               for part in np.split(places, doc_ends[:-1])]
+    columns = [pa.array(_sums(np.diff(ends, prepend=0)[places], doc_ends))
+               for ends in (a_ends, b_ends, group_ends, link_ends)]
+    digests = [hashlib.sha256(groups).hexdigest() if groups else "" for groups in written]
     documents = pa.StructArray.from_arrays(
-        [pa.array(doc_ids, pa.int64()), pa.array(np.diff(a_docs, prepend=0)),
-         pa.array(np.diff(b_docs, prepend=0)), pa.array(n_groups), pa.array(n_links),
-         pa.array(_group_digests(a, b, a_groups, b_groups, a_docs, b_docs), pa.string())],
+        [pa.array(doc_ids, pa.int64()), *columns, pa.array(digests, pa.string())],
         fields=list(DOCUMENT))
     as_list = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
     return pa.RecordBatch.from_arrays(
         [pa.array([number]), as_list(documents), as_list(pa.array(pairs)), as_list(pa.array(holders)),
-         pa.array([zlib.compress(link.astype("<u4").tobytes(), 1)], pa.binary())],
+         pa.array([zlib.compress(links.astype("<u4").tobytes(), 1)], pa.binary())],
         names=["block", "documents", "pairs", "holders", "links"])
 
 
@@ -146,6 +179,8 @@ def align_documents(docs: DataFrame, folder: str, byte_file: str | None = None,
     other bytes; their numbers are 0 and their digest is empty. Repeated rows are aligned and counted
     each time; further columns are ignored. An empty table gives no rows.
 
+    A block ends once its texts have ``block_tokens`` bytes, as a token takes at least one.
+
     The vocabularies default to those in ``$TOKENIZER_DIR``. ``folder`` is a new folder that all
     executors reach; the aligned blocks are written there, so texts are tokenised once.
     """
@@ -154,17 +189,22 @@ def align_documents(docs: DataFrame, folder: str, byte_file: str | None = None,
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         units = token_units(byte_file, piece_file, most_stretches)
-        number, tokens, waiting = TaskContext.get().partitionId() << 32, 0, []
+        number, size, doc_ids, held = TaskContext.get().partitionId() << 32, 0, [], []
+        numbers = defaultdict(count().__next__)  # of the block's stretches, in order of appearance
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                a, b = units.of(text.as_py())
-                waiting.append((doc_id, a, b))
-                tokens += len(a) + len(b)
-                if tokens >= block_tokens:
-                    yield _block(number, *zip(*waiting), units.a_lengths, units.b_lengths)
-                    number, tokens, waiting = number + 1, 0, []
-        if waiting:
-            yield _block(number, *zip(*waiting), units.a_lengths, units.b_lengths)
+                text = text.as_py() or ""
+                doc_ids.append(doc_id)
+                held.append(np.fromiter(map(numbers.__getitem__, stretches(text)), np.int64))
+                size += len(text.encode())
+                if size >= block_tokens:
+                    yield _block(number, doc_ids, held, units.of_stretches(list(numbers)),
+                                 units.a_lengths, units.b_lengths)
+                    number, size, doc_ids, held = number + 1, 0, [], []
+                    numbers = defaultdict(count().__next__)
+        if doc_ids:
+            yield _block(number, doc_ids, held, units.of_stretches(list(numbers)),
+                         units.a_lengths, units.b_lengths)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from functools import cache
+from itertools import chain
 
 import numpy as np
 
@@ -12,9 +13,15 @@ import numpy as np
 #: such a place, so the ids of a text are those of its stretches in a row.
 STRETCH = re.compile(r"\s*\S*(?:(?! \S)\s+\S*)*")
 LONGEST_REMEMBERED = 100
+ENCODED_AT_ONCE = 1000
 NONE = np.zeros(0, "<u4")
 
 
+def stretches(text: str | None) -> list[str]:
+    """The stretches of a space and the text; none if the text is empty."""
+    return STRETCH.findall(" " + text) if text else []
+
+
 def byte_letters() -> dict[str, int]:
     """The byte that each letter of a byte-level vocabulary stands for.
 
@@ -60,33 +67,54 @@ class TokenUnits:
 
         There are none if the text is empty, or if the tokens of one vocabulary don't spell it.
         """
-        if not text:
+        found = self.of_stretches(stretches(text))
+        if not found or None in found:
             return NONE, NONE
+        a, b = zip(*found)
+        return np.frombuffer(b"".join(a), "<u4"), np.frombuffer(b"".join(b), "<u4")
+
+    def of_stretches(self, parts: list[str]) -> list[tuple[bytes, bytes] | None]:
+        """Ids of each stretch as little-endian unsigned 32-bit bytes; none if tokens don't spell it."""
         if len(self.known) > self.most_stretches:
             self.known.clear()
-        parts = STRETCH.findall(" " + text)
-        new = [part for part in set(parts) if part not in self.known]
-        self.known.update(zip(new, self._encode(new)))
+        new = [part for part in parts if part not in self.known]
+        for low in range(0, len(new), ENCODED_AT_ONCE):
+            some = new[low:low + ENCODED_AT_ONCE]
+            self.known.update(zip(some, self._encode(some)))
         found = [self.known[part] for part in parts]
         for part in new:
             if len(part) > LONGEST_REMEMBERED:
-                del self.known[part]
-        if None in found:
-            return NONE, NONE
-        a, b = zip(*found)
-        return np.frombuffer(b"".join(a), "<u4"), np.frombuffer(b"".join(b), "<u4")
+                self.known.pop(part, None)
+        return found
 
     def _encode(self, parts: list[str]) -> list[tuple[bytes, bytes] | None]:
-        """Ids of each part, or none where the tokens don't spell it. Parts begin with a space."""
-        made = []
-        for part, a, b in zip(parts, self.a.encode_batch_fast(parts, add_special_tokens=False),
-                              self.b.encode([part[1:] for part in parts], num_threads=1)):
-            spelled = part.encode()
-            same = (b"".join(map(self.a_tokens.__getitem__, a.ids)) == spelled
-                    == b"".join(map(self.b_tokens.__getitem__, b)))
-            made.append((np.array(a.ids, "<u4").tobytes(), np.array(b, "<u4").tobytes())
-                        if same else None)
-        return made
+        """Ids of stretches, found together; if their tokens don't spell each of them, half by half."""
+        text = "".join(parts)
+        a = self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        b = [*chain.from_iterable(self.b.encode([part[1:] for part in parts], num_threads=1))]
+        ends = np.cumsum([len(part.encode()) for part in parts])
+        found = [_cut(a, self.a_tokens, self.a_lengths, text, ends),
+                 _cut(b, self.b_tokens, self.b_lengths, text, ends)]
+        if None not in found:
+            return [*zip(*found)]
+        if len(parts) == 1:
+            return [None]
+        middle = len(parts) // 2
+        return self._encode(parts[:middle]) + self._encode(parts[middle:])
+
+
+def _cut(ids: list[int], tokens: list[bytes], lengths: np.ndarray, text: str,
+         ends: np.ndarray) -> list[bytes] | None:
+    """The ids up to each of the byte ``ends``; none if tokens spell another text or reach over an end."""
+    if b"".join(map(tokens.__getitem__, ids)) != text.encode():
+        return None
+    numbers = np.array(ids, "<u4")
+    token_ends = np.append(0, np.cumsum(lengths[numbers]))
+    last = np.searchsorted(token_ends, ends, "right") - 1
+    if (token_ends[last] != ends).any():
+        return None
+    packed, cuts = numbers.tobytes(), [0, *(4 * last).tolist()]
+    return [packed[low:high] for low, high in zip(cuts, cuts[1:])]
 
 
 @cache

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from ledgerlens.llm import token_alignment
 from ledgerlens.llm.token_alignment import align, align_documents, gallop
 from ledgerlens.llm.token_units import TokenUnits
 
@@ -66,6 +67,14 @@ def test_ids_equal_those_of_whole_texts(units):
         assert [ids.tolist() for ids in found] == [*expected[:2]], repr(text)
 
 
+def test_stretches_found_together_have_the_ids_they_have_alone(units):
+    parts = ["", " tail \n", "   spaces", " ▁", " x\n", "  ", " don't", "", " 東京", " ▁ up"]
+    alone = [units._encode([part])[0] for part in parts]
+    assert units.of_stretches(parts) == alone
+    assert [ids is None for ids in alone] == ["▁" in part for part in parts]
+    assert units.of_stretches([]) == []
+
+
 def test_galloping_ranks_equal_a_plain_search():
     rng = np.random.default_rng(5)
     for short, long in ((1, 1), (1, 5000), (127, 130), (128, 128), (1000, 90_000), (4000, 4001)):
@@ -96,6 +105,18 @@ def test_documents_match_every_pair_of_tokens(spark, units, tmp_path, block_toke
     assert [by_id[i] for i in [*range(len(TEXTS)), None]] == expected
 
 
+def test_repeated_stretches_are_aligned_once_in_a_block(units, monkeypatch):
+    aligned = []
+    monkeypatch.setattr(token_alignment, "align", lambda a, b: aligned.append(len(a)) or align(a, b))
+    found = units.of_stretches([" unbelievable", " foxes"])
+    held = [np.array([0, 1] * 50), np.array([1])]
+    block = token_alignment._block(0, [7, 8], held, found, units.a_lengths, units.b_lengths)
+    text = "unbelievable foxes"
+    assert aligned == [len(whole(units, text)[0])]
+    assert [row["n_links"] for row in block["documents"][0].as_py()] == [
+        row[3] for row in brute(units, [" ".join([text] * 50), "foxes"])]
+
+
 def test_no_rows(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert align_documents(docs, f"{tmp_path}/blocks").count() == 0
