three_way_report_from_raw: keep the code generated for parsing small enough to compile

Symptom: building the report from raw input spent most of its CPU on parsing settlement lines and messages.
Evidence: the methods Spark generated for both parsers were over 8,000 bytes, above which Java never compiles them, so every row ran interpreted. On 0.05 GB of input, parsing 396,075 lines took 31 s of JVM CPU and 420,000 messages 19 s.
Fix: work out each amount's text and the date once per line in columns of their own, read dates and cents with plain casts, and take all fields of a message in one pass. Results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1023 -> 592 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 46 -> 16 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 4420 -> 1973 s, shuffle 0.83 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 3.75 GB, longest task 104 -> 42 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 999 -> 612 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 42 -> 19 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -44,14 +44,10 @@ def leading_number_text(s: Column) -> Column:
 
 
 def to_thousandths(number: Column) -> Column:
-    """A number's text without exponent, cut after three decimals, which decide how cents round."""
-    def part(pattern: str) -> Column:
-        return F.regexp_extract(number, pattern, 1)
-
-    whole, exponent = part(r"^[+-]?(\d*)"), part(r"[eE]([+-]?\d+)$").try_cast("int")
-    point = F.length(whole) + exponent
-    digits = F.concat(F.repeat(F.lit("0"), F.greatest(F.lit(0), -point)), whole, part(r"\.(\d*)"))
-    point = F.greatest(F.lit(0), point)
-    moved = F.concat(part("^([+-]?)"), F.lit("0"), F.rpad(F.left(digits, point), point, F.lit("0")),
-                     F.lit("."), F.substring(digits, point + 1, F.lit(3)))
-    return F.when(exponent.isNull(), F.regexp_replace(number, r"(\.\d{3})\d+$", "$1")).otherwise(moved)
+    """A number's text without exponent, cut after three decimals, which decide how cents round.
+
+    A number with an exponent is given in cents, rounded from its exact value.
+    """
+    cut = F.regexp_extract(number, r"^[^.]*(?:\.\d{0,3})?", 0)
+    has_exponent = F.contains(F.lower(number), F.lit("e"))
+    return F.when(has_exponent, number.try_cast("decimal(38,2)").cast("string")).otherwise(cut)

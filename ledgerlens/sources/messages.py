@@ -24,7 +24,7 @@ TEXT_FIELDS = (
 
 REJECT_REASONS = ("bad_utf8", "bad_json", "bad_timestamp")
 
-_NUMERIC_TYPES = "^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
+_NUMERIC_TYPES = "^(VOID|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
 
 def _truthy(v: Column, t: Column) -> Column:
@@ -39,7 +39,7 @@ def _truthy(v: Column, t: Column) -> Column:
 
 
 def _f(key: str) -> str:
-    return f"_f_{key}"
+    return f"_fields.{key}"
 
 
 def _t(key: str) -> str:
@@ -56,10 +56,11 @@ def decode_messages(messages: DataFrame, payload: str = "data") -> DataFrame:
     ``{"k": text}``: Spark's parser ignores text after a complete value, but no trailing text can
     leave both wrappers valid with a single element.
 
-    The work is laid out in stages, one projection each: parse the two wrappers, take the value,
-    take every field once as a variant, name each field's JSON type once, then type the values
+    The work is laid out in stages, one projection each: parse the two wrappers, take all fields as
+    variants in one pass over the object, name each field's JSON type once, then type the values
     and decide the reason. Each stage's outputs are used more than once by the next, so Catalyst
-    keeps the stages apart and every parse and lookup runs once per message.
+    keeps the stages apart and every parse and lookup runs once per message. Java compiles a
+    generated method only up to 8,000 bytes, so repeated expressions are kept short.
     """
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     raw = F.col(payload)
@@ -72,23 +73,22 @@ def decode_messages(messages: DataFrame, payload: str = "data") -> DataFrame:
     })
     single = (F.col("_utf8") & F.col("_arr").isNotNull()
               & F.try_variant_get(F.col("_arr"), "$[1]", "variant").isNull())
-    df = df.withColumn("_v", F.when(single, F.try_variant_get(F.col("_obj"), "$.k", "variant")))
-    df = df.withColumns({
-        "_is_obj": F.try_variant_get(F.col("_v"), "$", "struct<>").isNotNull(),
-        **{_f(k): F.try_variant_get(F.col("_v"), f"$.{k}", "variant") for k in fields},
-    })
+    # Null unless the text is a single object.
+    as_struct = f"struct<{', '.join(f'`{k}`: variant' for k in fields)}>"
+    df = df.withColumn("_fields", F.when(single, F.try_variant_get(F.col("_obj"), "$.k", as_struct)))
     df = df.withColumns({_t(k): F.schema_of_variant(F.col(_f(k))) for k in fields})
-    df = df.withColumn("_ts_text", F.when(
-        F.col(_t("timestamp")) == "STRING",
-        F.regexp_replace(F.try_variant_get(F.col(_f("timestamp")), "$", "string"), r" UTC$", "")))
-    df = df.withColumn("_ts", iso_utc_timestamp(F.col("_ts_text"), utc_suffix_removed=True))
 
-    text_ok = F.lit(True)
+    # Null, not false, where a field is missing and no other has a wrong type.
+    types_ok = F.col(_t("amount")).rlike(_NUMERIC_TYPES)
     for key in TEXT_FIELDS:
-        t = F.col(_t(key))
-        text_ok = text_ok & (t.isNull() | t.isin("VOID", "STRING"))
-    amount_t = F.col(_t("amount"))
-    amount_ok = amount_t.isNull() | (amount_t == "VOID") | amount_t.rlike(_NUMERIC_TYPES)
+        types_ok = types_ok & F.col(_t(key)).isin("VOID", "STRING")
+    df = df.withColumns({
+        "_typed": F.col("_fields").isNotNull() & F.coalesce(types_ok, F.lit(True)),
+        "_ts_text": F.when(
+            F.col(_t("timestamp")) == "STRING",
+            F.regexp_replace(F.try_variant_get(F.col(_f("timestamp")), "$", "string"), r" UTC$", "")),
+    })
+    df = df.withColumn("_ts", iso_utc_timestamp(F.col("_ts_text"), utc_suffix_removed=True))
 
     parsed = {key: F.try_variant_get(F.col(_f(key)), "$", "string") for key in TEXT_FIELDS}
     parsed["amount"] = F.try_variant_get(F.col(_f("amount")), "$", "decimal(18,2)")
@@ -96,10 +96,9 @@ def decode_messages(messages: DataFrame, payload: str = "data") -> DataFrame:
     parsed["timestamp"] = F.col("_ts")
     parsed["reject_reason"] = (
         F.when(~F.col("_utf8"), F.lit("bad_utf8"))
-         .when(~(F.col("_is_obj") & text_ok & amount_ok), F.lit("bad_json"))
+         .when(~F.col("_typed"), F.lit("bad_json"))
          .when(F.col("_ts").isNull(), F.lit("bad_timestamp")))
-    staged = ["_utf8", "_arr", "_obj", "_v", "_is_obj", "_ts_text", "_ts",
-              *[_f(k) for k in fields], *[_t(k) for k in fields]]
+    staged = ["_utf8", "_arr", "_obj", "_fields", "_typed", "_ts_text", "_ts", *[_t(k) for k in fields]]
     return df.withColumns(parsed).drop(*staged)
 
 

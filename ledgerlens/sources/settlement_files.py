@@ -24,53 +24,55 @@ from ledgerlens.schemas import SETTLEMENT_COLUMNS
 HEADER_FIELD = "settlement_id"
 FIELD_COUNT = 10
 BYTE_ORDER_MARK = "\ufeff"
-DATE_SHAPE = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
+DATE_SHAPE = r"^(\d{4}-\d{1,2}-\d{1,2})$"
 
 
-def _amount(field):
-    """JavaScript ``parseFloat(field) || 0`` kept as an exact decimal, rounded half-up to cents."""
-    text = leading_number_text(field)
+def _amount(text):
+    """JavaScript ``parseFloat(field) || 0`` kept as an exact decimal, rounded half-up to cents.
+
+    ``text`` is the field's leading number.
+    """
     as_double = text.try_cast("double")
-    cut = to_thousandths(text).try_cast("decimal(38,3)")
     return (F.when(as_double.isNull() | (as_double == 0.0), F.lit(0).cast("decimal(18,2)"))
              .when(F.abs(as_double) == float("inf"), F.lit(None).cast("decimal(18,2)"))
-             .otherwise(cut.try_cast("decimal(18,2)")))
+             .otherwise(to_thousandths(text).try_cast("decimal(18,2)")))
 
 
 def _date(field):
-    trimmed = js_trim(field)
-    y = F.regexp_extract(trimmed, DATE_SHAPE, 1)
-    m = F.regexp_extract(trimmed, DATE_SHAPE, 2)
-    d = F.regexp_extract(trimmed, DATE_SHAPE, 3)
-    iso = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    return F.when(trimmed.rlike(DATE_SHAPE), F.try_to_date(iso, "yyyy-MM-dd"))
+    return F.regexp_extract(js_trim(field), DATE_SHAPE, 1).try_cast("date")
 
 
 def parse_settlement_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add the ten settlement columns and ``reject_reason`` (null when accepted) to each line."""
+    """Add the ten settlement columns and ``reject_reason`` (null when accepted) to each line.
+
+    What later expressions use more than once is a column of its own first: the fields, the text of each
+    amount and the date. So each is worked out once per line, and the generated code stays small enough
+    for Java to compile it.
+    """
     fields = F.split(F.col(line_col), ",", -1)
     df = lines.withColumn("_f", fields)
 
     def field(i: int):
         return F.try_element_at(F.col("_f"), F.lit(i + 1))
 
-    settlement_date = _date(field(6))
+    amounts = {"_settled": 2, "_fee": 3, "_net": 4}
+    df = df.withColumns({name: leading_number_text(field(i)) for name, i in amounts.items()})
     reason = (F.when(field(0) == HEADER_FIELD, F.lit("header"))
                .when(F.size("_f") < FIELD_COUNT, F.lit("short_row"))
-               .when(settlement_date.isNull(), F.lit("bad_date")))
+               .when(F.col("settlement_date").isNull(), F.lit("bad_date")))
     parsed = {
         "settlement_id": js_trim(field(0)),
         "transaction_id": js_trim(field(1)),
-        "settled_amount": _amount(field(2)),
-        "fee_amount": _amount(field(3)),
-        "net_amount": _amount(field(4)),
+        "settled_amount": _amount(F.col("_settled")),
+        "fee_amount": _amount(F.col("_fee")),
+        "net_amount": _amount(F.col("_net")),
         "settlement_status": F.upper(js_trim(field(5))),
-        "settlement_date": settlement_date,
+        "settlement_date": _date(field(6)),
         "bank_reference": js_trim(field(7)),
         "merchant_name": js_trim(field(8)),
         "card_type": js_trim(field(9)),
     }
-    return df.withColumns(parsed).withColumn("reject_reason", reason).drop("_f")
+    return df.withColumns(parsed).withColumn("reject_reason", reason).drop("_f", *amounts)
 
 
 def accepted_settlements(parsed: DataFrame, *keep: str) -> DataFrame:

@@ -9,6 +9,9 @@ import pytest
 from ledgerlens.plans import (
     audit, fraud, ingest, loads, reconciliation, settlements, transactions,
 )
+from ledgerlens.schemas import MESSAGES, SETTLEMENT_LINES
+from ledgerlens.sources.messages import decode_messages
+from ledgerlens.sources.settlement_files import parse_settlement_lines
 
 # Jobs that write an output table as part of their work; the rest only build a plan.
 WRITING_JOBS = {"fraud_windows_from_messages_job", "settlement_merge_job",
@@ -47,3 +50,14 @@ def test_transaction_scans_read_only_needed_columns(spark, sf001, job):
             "transaction_message_encode_job", "flag_transactions_job", "enrich_merchants_job",
             "transactions_without_settlement_job", "high_risk_window_transactions_job"}
         assert whole_rows or len(columns) < 10, f"{job.__name__} reads {columns}"
+
+
+@pytest.mark.parametrize("parse, schema", [(parse_settlement_lines, SETTLEMENT_LINES),
+                                           (decode_messages, MESSAGES)])
+def test_java_compiles_the_code_generated_for_parsing(spark, parse, schema):
+    """Methods over 8,000 bytes stay interpreted, which takes many times the CPU."""
+    rows = spark.createDataFrame([(None,) * len(schema)], schema)
+    plan = parse(rows)._jdf.queryExecution().executedPlan()
+    code = getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package").codegenString(plan)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) <= 8000

@@ -133,6 +133,32 @@ def test_amounts_are_rounded_once(spark):
     assert [row[0] for row in found] == [cents and Decimal(cents) for cents in fields.values()]
 
 
+def test_settlement_dates_are_real_dates_of_the_right_shape(spark):
+    dates = {"2026-03-01": "2026-03-01", "2026-3-1": "2026-03-01", " \t2026-03-01 \r": "2026-03-01",
+             "0000-01-01": "0000-01-01", "2026-02-30": None, "2026-13-01": None, "2026-03-01 12:00": None,
+             "26-03-01": None, "+2026-03-01": None, "": None}
+    lines = spark.createDataFrame([(n, f"s,t,1,0,0,SETTLED,{date},b,m,c") for n, date in enumerate(dates)]
+                                  + [(len(dates), None)], "n int, line string")
+    found = parse_settlement_lines(lines).orderBy("n").select(
+        F.col("settlement_date").cast("string"), "reject_reason").collect()
+    assert [tuple(row) for row in found] == [
+        (date, None if date else "bad_date") for date in dates.values()] + [(None, "bad_date")]
+
+
+def test_messages_with_missing_null_and_wrong_fields(spark):
+    """The payloads are made up for the test."""
+    stamp = '"timestamp":"2026-03-01 12:00:00 UTC"'
+    reasons = {f"{{{stamp}}}": None, f'{{{stamp},"amount":null,"user_id":null}}': None,
+               f'{{{stamp},"amount":"7"}}': "bad_json", f'{{{stamp},"user_id":7}}': "bad_json",
+               f'{{{stamp},"card_type":["a"]}}': "bad_json", "{}": "bad_timestamp", "null": "bad_json",
+               f"{{{stamp}}} {{}}": "bad_json", f"{{{stamp}}}]": "bad_json",
+               f'null,"k":{{{stamp}}}': "bad_json", f'{{"Amount":"7",{stamp}}}': None}
+    messages = spark.createDataFrame([(n, bytearray(text.encode())) for n, text in enumerate(reasons)],
+                                     "n int, data binary")
+    found = decode_messages(messages).orderBy("n").select("reject_reason").collect()
+    assert [row[0] for row in found] == list(reasons.values())
+
+
 def test_long_runs_of_spaces_are_trimmed_in_linear_time(spark):
     inner = "a" + " " * 1_000_000 + "b"
     rows = spark.createDataFrame([(f"\t \u00a0{inner} \r",), (" " * 1000,), ("",)], "s string")
