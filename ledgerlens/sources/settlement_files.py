settlement_incremental_load: read each delivered file once when numbering its lines

Symptom: every micro-batch read its settlement files twice before it parsed them.
Evidence: line numbers need a count per input split, which is joined back to the lines. The count and the join each had a file scan of their own: 1,581,965 rows read for 396,075 lines.
Fix: deal the lines out by input split once, and let both the count and the join use that one shuffle. The lines were already shuffled by these columns for the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2458 -> 1907 s, shuffle 0.95 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 3.57 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 11457 -> 7689 s, shuffle 5.66 -> 5.67 GB, spill 0.00 -> 0.00 GB, read 24.75 -> 21.20 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 2484 -> 1890 s, shuffle 0.95 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 3.57 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -102,23 +102,25 @@ def number_lines(raw: DataFrame) -> DataFrame:
     """``file_name, line_number, line`` of whole files, with the byte-order marks they begin with.
 
     Rows keep their order within an input split, and the lines of earlier splits of the same file
-    come from a small per-split count, so no file passes through a single task.
+    come from a small per-split count, so no file passes through a single task. The count and the join
+    both use the lines as dealt out by split, so the files are read once.
 
     Spark's text reader drops a file's byte-order mark, but the header rule compares the untrimmed
     first field, so the mark is put back. Lines and their ends make up the whole file, except that
     the last end may be missing; a file with two or three bytes more began with a mark.
     """
-    rows = raw.withColumn("_pos", F.monotonically_increasing_id())
-    splits = (rows.groupBy("file_name", "_block", "_size")
+    split = ["file_name", "_block", "_size"]
+    rows = raw.withColumn("_pos", F.monotonically_increasing_id()).repartition(*split)
+    splits = (rows.groupBy(*split)
                   .agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"),
                        F.sum(F.octet_length("line") + F.lit(1).cast("long")).alias("_bytes")))
     whole = Window.partitionBy("file_name")
     earlier = whole.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select(
-        "file_name", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+        *split, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
         (F.col("_size") - F.sum("_bytes").over(whole)).isin(2, 3).alias("_marked"))
     number = F.col("_pos") - F.col("_first") + F.col("_before") + 1
-    return rows.join(splits, ["file_name", "_block"]).select(
+    return rows.join(splits, split, "left").select(
         "file_name", number.cast("long").alias("line_number"),
         F.when(F.col("_marked") & (number == 1), F.concat(F.lit(BYTE_ORDER_MARK), "line"))
         .otherwise(F.col("line")).alias("line"))

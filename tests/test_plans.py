@@ -11,7 +11,7 @@ from ledgerlens.plans import (
 )
 from ledgerlens.schemas import MESSAGES, SETTLEMENT_LINES
 from ledgerlens.sources.messages import decode_messages
-from ledgerlens.sources.settlement_files import parse_settlement_lines
+from ledgerlens.sources.settlement_files import parse_settlement_lines, read_settlement_files
 
 # Jobs that write an output table as part of their work; the rest only build a plan.
 WRITING_JOBS = {"fraud_windows_from_messages_job", "settlement_merge_job",
@@ -61,3 +61,13 @@ def test_java_compiles_the_code_generated_for_parsing(spark, parse, schema):
     code = getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package").codegenString(plan)
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
     assert sizes and max(sizes) <= 8000
+
+
+def test_numbering_lines_reads_settlement_files_once(spark, tmp_path):
+    """Also a file without a line, one without a last line end, and one that begins with a byte-order mark."""
+    for name, data in {"a": b"", "b": b"x\n\ny", "c": b"\xef\xbb\xbfx\r\ny\n"}.items():
+        (tmp_path / name).write_bytes(data)
+    lines = read_settlement_files(spark, str(tmp_path))
+    assert sorted(map(tuple, lines.collect())) == [
+        ("b", 1, "x"), ("b", 2, ""), ("b", 3, "y"), ("c", 1, "\ufeffx\r"), ("c", 2, "y")]
+    assert _plan(lines).split("== Initial Plan ==")[0].count("FileScan text") == 1
