@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.text import js_trim
 from ledgerlens.functions.timestamps import utc_date
 from ledgerlens.schemas import SETTLEMENT_COLUMNS
-from ledgerlens.session import ensure_utc, run_folder
+from ledgerlens.session import ensure_utc, reliable_checkpoint, run_folder
 from ledgerlens.sources.settlement_files import accepted_settlements, parse_settlement_lines
 from ledgerlens.sources.tables import read_table
 
@@ -52,6 +52,9 @@ def settlement_match_suggestions(s: DataFrame, tx: DataFrame, settle_days: int =
     rows are summed up per values and day before they meet transactions, so many equal rows never form
     pairs. Transactions are not repeated for the days on which they could settle: both sides meet by
     blocks of days, and only the few wanted days are listed under two blocks.
+
+    The rows with an unknown transaction are used three times, and finding them shuffles all settled rows,
+    so they are found once and checkpointed.
     """
     def name(column: str):
         return F.lower(js_trim(F.col(column))).alias(f"_{column}")
@@ -61,10 +64,10 @@ def settlement_match_suggestions(s: DataFrame, tx: DataFrame, settle_days: int =
 
     values = ["_amount", "_merchant_name", "_card_type"]
     key = [*values, "_day"]
-    open_rows = s.where("settlement_status = 'SETTLED'").join(
+    open_rows = reliable_checkpoint(s.where("settlement_status = 'SETTLED'").join(
         tx.select("transaction_id"), "transaction_id", "left_anti").distinct().select(
             *SETTLEMENT_COLUMNS, F.col("settled_amount").alias("_amount"), name("merchant_name"),
-            name("card_type"), F.col("settlement_date").alias("_day"))
+            name("card_type"), F.col("settlement_date").alias("_day")))
     # A row of an id counts until the id's next one, so that an id fits a day only once.
     later = F.lead("_from").over(Window.partitionBy("transaction_id", *values).orderBy("_from"))
     free = tx.where("transaction_id is not null and timestamp is not null").join(

@@ -125,6 +125,18 @@ def test_suggestions_count_days_without_repeating_transactions(spark):
     assert generators and not any("timestamp" in line for line in generators)
 
 
+def test_suggestions_look_for_unknown_transactions_once(spark):
+    """What is left to run doesn't go through the settled rows again, copies and null names included."""
+    ensure_utc(spark)
+    s = spark.createDataFrame([settlement("a", "x1", 1), settlement("a", "x1", 1), settlement("b", "t2", 1),
+                               settlement("c", "x2", 1, merchant=None)], SETTLEMENTS)
+    tx = spark.createDataFrame([transaction("t1", 1), transaction("t2", 1), transaction(None, 1)], TRANSACTIONS)
+    found = matching.settlement_match_suggestions(s, tx)
+    assert sorted((row.settlement_id, row.candidates, row.suggested_transaction_id)
+                  for row in found.collect()) == [("a", 1, "t1"), ("c", 0, None)]
+    assert "= SETTLED" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("folder", ["tiny", "odd"])
 def test_unsettled_transactions_match_reference_sql(spark, request, folder):
     tables = request.getfixturevalue(folder)
